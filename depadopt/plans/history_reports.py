@@ -224,7 +224,9 @@ def compact_history_to(spark: SparkSession, history: DataFrame, target: str) ->
 
 
 def _close(a, b):
-    return (a.isNull() & b.isNull()) | (F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)))
+    """Equal within a relative 1e-9; NULL equals only NULL, and the result is never NULL."""
+    near = F.abs(a - b) <= F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))
+    return (a.isNull() & b.isNull()) | F.coalesce(near, F.lit(False))
 
 
 def compare_model_name_metrics(long_history: DataFrame, wide_history: DataFrame) -> DataFrame:
