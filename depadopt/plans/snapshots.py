@@ -33,7 +33,7 @@ from depadopt.operators.ranking import percent_rank_by_count
 from depadopt.schemas import LONG_COLUMNS, WIDE_COLUMNS
 from depadopt.sources.documents import read_sbom_documents
 from depadopt.sources.history import read_long_history, read_wide_history, write_snapshot
-from depadopt.storage import table_path, work_dir
+from depadopt.storage import shared_dir, table_path, work_dir
 
 DEFAULT_RUN_DATE = dt.date(2025, 12, 31)
 
@@ -52,7 +52,10 @@ def usage_of(docs: DataFrame, materialize: bool = False) -> DataFrame:
     the checkpoint instead of from the raw documents.
     """
     usage = distinct_usage(flatten_edges(docs))
-    return usage.checkpoint(eager=True) if materialize else usage
+    if not materialize:
+        return usage
+    shared_dir(docs.sparkSession)
+    return usage.checkpoint(eager=True)
 
 
 def long_from_usage(usage: DataFrame, run_date=None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from depadopt.schemas import LONG, WIDE
+from depadopt.storage import shared_dir
 
 
 def read_long_history(spark: SparkSession, path: str) -> DataFrame:
@@ -38,6 +39,7 @@ def write_snapshot(df: DataFrame, target: str, order_by: list | None = None) ->
     dynamic overwrite with no rows would silently keep the old partition.
     Rows are stored in ``order_by`` order within each run.
     """
+    shared_dir(df.sparkSession)
     snap = df.checkpoint(eager=True)
     if snap.isEmpty():
         raise ValueError("refusing to store an empty snapshot")

@@ -21,10 +21,15 @@ def shared_dir(spark: SparkSession) -> str:
             spark.sparkContext.setCheckpointDir(found)
             found = spark.sparkContext.getCheckpointDir()
     if not found:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder every executor can reach "
-            "before running jobs that checkpoint or write work tables"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach "
+                "before running jobs that checkpoint or write work tables"
+            )
+        # A single-machine session: driver and executors share one file system.
+        import tempfile
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="depadopt-checkpoint-"))
+        found = spark.sparkContext.getCheckpointDir()
     return found.rstrip("/")
 
 
@@ -63,3 +68,18 @@ def path_exists(spark: SparkSession, target: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(target)
     return bool(path.getFileSystem(conf).exists(path))
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: the folder itself, or a glob matching one file.
+
+    Streaming file sources watch folders; a table stored as a single file is
+    addressed through a glob that matches exactly that file.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
