@@ -22,13 +22,21 @@ from depadopt.sources.requests import as_key_list, zip_pairs
 NAME = "dependency_name"
 VERSION = "dependency_version"
 
-LONG_TIES = [F.col("metric_level").asc_nulls_last(),
-             F.col("relative_distribution").desc_nulls_last(),
-             F.col("percentile_rank").desc_nulls_last()]
-NAME_TIES = [F.col("relative_distribution_name").desc_nulls_last(),
-             F.col("percentile_rank_name").desc_nulls_last()]
-PAIR_TIES = NAME_TIES + [F.col("relative_distribution_version").desc_nulls_last(),
-                         F.col("percentile_rank_version").desc_nulls_last()]
+def long_ties() -> list:
+    """Order of long rows sharing the newest date: level, then the returned metrics."""
+    return [F.col("metric_level").asc_nulls_last(),
+            F.col("relative_distribution").desc_nulls_last(),
+            F.col("percentile_rank").desc_nulls_last()]
+
+
+def name_ties() -> list:
+    return [F.col("relative_distribution_name").desc_nulls_last(),
+            F.col("percentile_rank_name").desc_nulls_last()]
+
+
+def pair_ties() -> list:
+    return name_ties() + [F.col("relative_distribution_version").desc_nulls_last(),
+                          F.col("percentile_rank_version").desc_nulls_last()]
 
 
 def _spark(df: DataFrame) -> SparkSession:
@@ -69,7 +77,7 @@ def _require(df: DataFrame, require_match: bool) -> DataFrame:
 
 def latest_by_ids(long_history: DataFrame, ids, require_match: bool = False) -> DataFrame:
     """Latest share and percent rank of each requested dependency id, whatever its level."""
-    rows = latest_per_key(filter_keys(long_history, "dependency_id", ids), ["dependency_id"], LONG_TIES)
+    rows = latest_per_key(filter_keys(long_history, "dependency_id", ids), ["dependency_id"], long_ties())
     out = rows.select("dependency_id", "relative_distribution", "percentile_rank",
                       format_run_date("run_date").alias("run_date"))
     return _require(out, require_match)
@@ -78,7 +86,7 @@ def latest_by_ids(long_history: DataFrame, ids, require_match: bool = False) ->
 def latest_by_id(long_history: DataFrame, dependency_id: str) -> DataFrame:
     """The single most recent record of one id, as zero or one row."""
     rows = (filter_key_equals(long_history, "dependency_id", dependency_id)
-            .orderBy(F.col("run_date").desc(), *LONG_TIES).limit(1))
+            .orderBy(F.col("run_date").desc(), *long_ties()).limit(1))
     return rows.select("dependency_id", "relative_distribution", "percentile_rank",
                        format_run_date("run_date").alias("run_date"))
 
@@ -90,11 +98,11 @@ def latest_by_ids_as_of(long_history: DataFrame, ids, as_of) -> DataFrame:
 
 
 def _pair_rows(wide_history: DataFrame, pairs) -> DataFrame:
-    return latest_per_key(filter_pairs(wide_history, pairs), [NAME, VERSION], PAIR_TIES)
+    return latest_per_key(filter_pairs(wide_history, pairs), [NAME, VERSION], pair_ties())
 
 
 def _name_rows(wide_history: DataFrame, names) -> DataFrame:
-    return latest_per_key(filter_keys(wide_history, NAME, names), [NAME], NAME_TIES)
+    return latest_per_key(filter_keys(wide_history, NAME, names), [NAME], name_ties())
 
 
 def latest_by_pairs(wide_history: DataFrame, pairs, require_match: bool = False) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depadopt.operators.latest import latest_dates, latest_per_key
-from depadopt.operators.lookups import LONG_TIES, NAME_TIES, PAIR_TIES
+from depadopt.operators.lookups import long_ties, name_ties, pair_ties
 from depadopt.schemas import LONG_COLUMNS, WIDE_COLUMNS
 from depadopt.sources.history import read_long_history, read_wide_history, write_partitions, write_table
 from depadopt.storage import existing_partitions, path_exists, table_path, work_dir
@@ -21,26 +21,34 @@ from depadopt.storage import existing_partitions, path_exists, table_path, work_
 NAME = "dependency_name"
 VERSION = "dependency_version"
 
-LONG_ROW_TIES = LONG_TIES + [F.col("project_count").desc(), F.col("total_project_count").desc()]
-NAME_ROW_TIES = NAME_TIES + [F.col("project_count_name").desc()]
-WIDE_ROW_TIES = PAIR_TIES + [F.col("project_count_name").desc(), F.col("project_count_version").desc()]
+def long_row_ties() -> list:
+    """Order of an id's rows sharing the newest date, down to every column."""
+    return long_ties() + [F.col("project_count").desc(), F.col("total_project_count").desc()]
+
+
+def name_row_ties() -> list:
+    return name_ties() + [F.col("project_count_name").desc()]
+
+
+def wide_row_ties() -> list:
+    return pair_ties() + [F.col("project_count_name").desc(), F.col("project_count_version").desc()]
 
 
 # ---- current-metrics tables ----------------------------------------------------------
 
 def current_long_metrics(long_history: DataFrame) -> DataFrame:
     """Per dependency id, its row from the newest run that holds it."""
-    return latest_per_key(long_history, ["dependency_id"], LONG_ROW_TIES).select(*LONG_COLUMNS)
+    return latest_per_key(long_history, ["dependency_id"], long_row_ties()).select(*LONG_COLUMNS)
 
 
 def current_wide_metrics(wide_history: DataFrame) -> DataFrame:
     """Per (name, version), its row from the newest run that holds it."""
-    return latest_per_key(wide_history, [NAME, VERSION], WIDE_ROW_TIES).select(*WIDE_COLUMNS)
+    return latest_per_key(wide_history, [NAME, VERSION], wide_row_ties()).select(*WIDE_COLUMNS)
 
 
 def current_name_metrics(wide_history: DataFrame) -> DataFrame:
     """Per name, its name-level metrics from the newest run that holds it."""
-    rows = latest_per_key(wide_history, [NAME], NAME_ROW_TIES)
+    rows = latest_per_key(wide_history, [NAME], name_row_ties())
     return rows.select(NAME, "project_count_name", "relative_distribution_name",
                        "percentile_rank_name", "run_date")
 
@@ -54,7 +62,7 @@ def merge_run(current: DataFrame, run: DataFrame) -> DataFrame:
     """
     tagged = (current.select(*WIDE_COLUMNS).withColumn("_incoming", F.lit(1))
               .unionByName(run.select(*WIDE_COLUMNS).withColumn("_incoming", F.lit(2))))
-    ties = [F.col("_incoming").asc()] + WIDE_ROW_TIES
+    ties = [F.col("_incoming").asc()] + wide_row_ties()
     return latest_per_key(tagged, [NAME, VERSION], ties).select(*WIDE_COLUMNS)
 
 

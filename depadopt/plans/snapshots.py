@@ -37,8 +37,14 @@ from depadopt.storage import shared_dir, table_path, work_dir
 
 DEFAULT_RUN_DATE = dt.date(2025, 12, 31)
 
-LONG_ORDER = [F.col("metric_level"), F.col("relative_distribution").desc()]
-WIDE_ORDER = [F.col("relative_distribution_name").desc(), F.col(NAME), F.col(VERSION)]
+def long_order() -> list:
+    """Stored order of a long run: level ascending, share descending."""
+    return [F.col("metric_level"), F.col("relative_distribution").desc()]
+
+
+def wide_order() -> list:
+    """Stored order of a wide run: name share descending, then name, then version as text."""
+    return [F.col("relative_distribution_name").desc(), F.col(NAME), F.col(VERSION)]
 
 
 def usage_of(docs: DataFrame, materialize: bool = False) -> DataFrame:
@@ -134,22 +140,22 @@ def total_projects(docs: DataFrame) -> DataFrame:
 
 def sort_long(long: DataFrame) -> DataFrame:
     """Level ascending, share descending."""
-    return long.orderBy(*LONG_ORDER)
+    return long.orderBy(*long_order())
 
 
 def sort_wide(wide: DataFrame) -> DataFrame:
     """Name share descending, then name, then version as text."""
-    return wide.orderBy(*WIDE_ORDER)
+    return wide.orderBy(*wide_order())
 
 
 def store_long_snapshot(long: DataFrame, history_path: str) -> DataFrame:
     """Write a long snapshot as its ``run_date`` partition of the long history."""
-    return write_snapshot(long.select(*LONG_COLUMNS), history_path, LONG_ORDER)
+    return write_snapshot(long.select(*LONG_COLUMNS), history_path, long_order())
 
 
 def store_wide_snapshot(wide: DataFrame, history_path: str) -> DataFrame:
     """Write a wide snapshot as its ``run_date`` partition of the wide history."""
-    return write_snapshot(wide.select(*WIDE_COLUMNS), history_path, WIDE_ORDER)
+    return write_snapshot(wide.select(*WIDE_COLUMNS), history_path, wide_order())
 
 
 # ---- jobs over a folder of tables -------------------------------------------------
