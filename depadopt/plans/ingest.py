@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from depadopt.functions import stamp_run_date
 from depadopt.plans.snapshots import DEFAULT_RUN_DATE, store_wide_snapshot, usage_of, wide_from_usage
 from depadopt.schemas import WIDE_COLUMNS
 from depadopt.sources.documents import read_sbom_documents
 from depadopt.sources.drops import append_new, loaded_drops, quarantined_drops, read_drops
 from depadopt.sources.history import read_wide_history
 from depadopt.storage import table_path, work_dir
-from pyspark.sql import functions as F
-from depadopt.functions import stamp_run_date
 
 
 def ingest_drops(drops: DataFrame, documents_target: str, quarantine_target: str) -> DataFrame:
@@ -47,6 +47,6 @@ def refresh_adoption_with_drops_job(
     corpus = docs.unionByName(loaded.select("sbom"))
     usage = usage_of(corpus, materialize=True)
     history = f"{target}/adoption_wide_history"
-    store_wide_snapshot(wide_from_usage(usage, run_date), history)
+    store_wide_snapshot(wide_from_usage(usage, run_date), history, known_nonempty=not usage.isEmpty())
     return (read_wide_history(spark, history)
             .where(F.col("run_date") == stamp_run_date(run_date)).select(*WIDE_COLUMNS))

@@ -148,14 +148,20 @@ def sort_wide(wide: DataFrame) -> DataFrame:
     return wide.orderBy(*wide_order())
 
 
-def store_long_snapshot(long: DataFrame, history_path: str) -> DataFrame:
+def store_long_snapshot(long: DataFrame, history_path: str, known_nonempty: bool = False) -> DataFrame:
     """Write a long snapshot as its ``run_date`` partition of the long history."""
-    return write_snapshot(long.select(*LONG_COLUMNS), history_path, long_order())
+    return write_snapshot(long.select(*LONG_COLUMNS), history_path, long_order(), known_nonempty)
 
 
-def store_wide_snapshot(wide: DataFrame, history_path: str) -> DataFrame:
+def store_wide_snapshot(wide: DataFrame, history_path: str, known_nonempty: bool = False) -> DataFrame:
     """Write a wide snapshot as its ``run_date`` partition of the wide history."""
-    return write_snapshot(wide.select(*WIDE_COLUMNS), history_path, wide_order())
+    return write_snapshot(wide.select(*WIDE_COLUMNS), history_path, wide_order(), known_nonempty)
+
+
+def _require_usage(usage: DataFrame) -> None:
+    """Every usage triple yields at least one snapshot row, so an empty corpus is caught here."""
+    if usage.isEmpty():
+        raise ValueError("refusing to store an empty snapshot: no named packages in the documents")
 
 
 # ---- jobs over a folder of tables -------------------------------------------------
@@ -186,7 +192,8 @@ def adoption_long_snapshot_job(
     """Compute the long snapshot, store it in the long history, return the stored run."""
     history_path = history_path or work_dir(spark, "adoption_long_history")
     usage = usage_of(_docs(spark, tables_dir), materialize=True)
-    store_long_snapshot(long_from_usage(usage, run_date), history_path)
+    _require_usage(usage)
+    store_long_snapshot(long_from_usage(usage, run_date), history_path, known_nonempty=True)
     return (read_long_history(spark, history_path)
             .where(F.col("run_date") == stamp_run_date(run_date)).select(*LONG_COLUMNS))
 
@@ -197,7 +204,8 @@ def adoption_wide_snapshot_job(
     """Compute the wide snapshot, store it in the wide history, return the stored run."""
     history_path = history_path or work_dir(spark, "adoption_wide_history")
     usage = usage_of(_docs(spark, tables_dir), materialize=True)
-    store_wide_snapshot(wide_from_usage(usage, run_date), history_path)
+    _require_usage(usage)
+    store_wide_snapshot(wide_from_usage(usage, run_date), history_path, known_nonempty=True)
     return (read_wide_history(spark, history_path)
             .where(F.col("run_date") == stamp_run_date(run_date)).select(*WIDE_COLUMNS))
 

@@ -30,19 +30,23 @@ def write_partitions(df: DataFrame, target: str, column: str = "run_date") -> No
        .parquet(target))
 
 
-def write_snapshot(df: DataFrame, target: str, order_by: list | None = None) -> DataFrame:
+def write_snapshot(df: DataFrame, target: str, order_by: list | None = None,
+                   known_nonempty: bool = False) -> DataFrame:
     """Store one or more runs of a model as ``run_date`` partitions of a history.
 
-    The snapshot is checkpointed first (to the shared checkpoint folder), so
-    the emptiness check and the write read the materialised rows instead of
-    recomputing the aggregation, and an empty snapshot is rejected because a
-    dynamic overwrite with no rows would silently keep the old partition.
-    Rows are stored in ``order_by`` order within each run.
+    An empty snapshot is rejected, because a dynamic overwrite with no rows
+    would silently keep the old partition. Unless the caller already knows
+    the snapshot has rows, it is checkpointed first (to the shared checkpoint
+    folder) so the check and the write read the materialised rows instead of
+    recomputing the aggregation. Rows are stored in ``order_by`` order within
+    each run.
     """
-    shared_dir(df.sparkSession)
-    snap = df.checkpoint(eager=True)
-    if snap.isEmpty():
-        raise ValueError("refusing to store an empty snapshot")
+    snap = df
+    if not known_nonempty:
+        shared_dir(df.sparkSession)
+        snap = df.checkpoint(eager=True)
+        if snap.isEmpty():
+            raise ValueError("refusing to store an empty snapshot")
     if order_by:
         snap = snap.orderBy("run_date", *order_by)
     write_partitions(snap, target)
