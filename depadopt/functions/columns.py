@@ -48,11 +48,16 @@ def format_run_date(c: Column | str = "run_date") -> Column:
     return F.date_format(_col(c), "yyyy-MM-dd")
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.to_utc_timestamp(_col(ts), F.current_timezone()).cast("date")
+
+
 def month_start(ts: Column | str) -> Column:
-    """First day of the calendar month of a timestamp, in the session zone."""
-    return F.trunc(_col(ts).cast("date"), "month")
+    """First day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_date(ts), "month")
 
 
 def month_end(ts: Column | str) -> Column:
-    """Last day of the calendar month of a timestamp, in the session zone."""
-    return F.last_day(_col(ts).cast("date"))
+    """Last day of the UTC calendar month of a timestamp."""
+    return F.last_day(utc_date(ts))
