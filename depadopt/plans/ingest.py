@@ -47,6 +47,6 @@ def refresh_adoption_with_drops_job(
     corpus = docs.unionByName(loaded.select("sbom"))
     usage = usage_of(corpus, materialize=True)
     history = f"{target}/adoption_wide_history"
-    store_wide_snapshot(wide_from_usage(usage, run_date), history, known_nonempty=not usage.isEmpty())
+    store_wide_snapshot(wide_from_usage(usage, run_date, materialize=True), history, known_nonempty=not usage.isEmpty())
     return (read_wide_history(spark, history)
             .where(F.col("run_date") == stamp_run_date(run_date)).select(*WIDE_COLUMNS))

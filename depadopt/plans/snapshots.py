@@ -64,7 +64,7 @@ def usage_of(docs: DataFrame, materialize: bool = False) -> DataFrame:
     return usage.checkpoint(eager=True)
 
 
-def long_from_usage(usage: DataFrame, run_date=None) -> DataFrame:
+def long_from_usage(usage: DataFrame, run_date=None, materialize: bool = False) -> DataFrame:
     total = count_projects(usage)
     names = count_by_name(usage).select(
         F.lit("name").alias("metric_level"), F.col(NAME).alias("dependency_id"), "project_count")
@@ -73,7 +73,7 @@ def long_from_usage(usage: DataFrame, run_date=None) -> DataFrame:
         versioned_id(NAME, VERSION).alias("dependency_id"),
         "project_count")
     levels = names.unionByName(versions)
-    ranked = percent_rank_by_count(levels, "project_count", "percentile_rank", ["metric_level"])
+    ranked = percent_rank_by_count(levels, "project_count", "percentile_rank", ["metric_level"], materialize)
     return attach_total(ranked, total).select(
         "metric_level",
         "dependency_id",
@@ -90,13 +90,14 @@ def adoption_long(docs: DataFrame, run_date=None) -> DataFrame:
     return long_from_usage(usage_of(docs), run_date)
 
 
-def wide_from_usage(usage: DataFrame, run_date=None) -> DataFrame:
+def wide_from_usage(usage: DataFrame, run_date=None, materialize: bool = False) -> DataFrame:
     total = count_projects(usage)
     names = percent_rank_by_count(
-        count_by_name(usage, "project_count_name"), "project_count_name", "percentile_rank_name")
+        count_by_name(usage, "project_count_name"), "project_count_name", "percentile_rank_name",
+        materialize=materialize)
     versions = percent_rank_by_count(
         count_by_filled_version(usage, "project_count_version"),
-        "project_count_version", "percentile_rank_version")
+        "project_count_version", "percentile_rank_version", materialize=materialize)
     joined = attach_total(versions.join(names, NAME, "inner"), total)
     return joined.select(
         stamp_run_date(run_date).alias("run_date"),
@@ -116,8 +117,9 @@ def adoption_wide(docs: DataFrame, run_date=None) -> DataFrame:
     return wide_from_usage(usage_of(docs), run_date)
 
 
-def name_ranking_from_usage(usage: DataFrame) -> DataFrame:
-    counts = percent_rank_by_count(count_by_name(usage), "project_count", "percentile_rank")
+def name_ranking_from_usage(usage: DataFrame, materialize: bool = False) -> DataFrame:
+    counts = percent_rank_by_count(count_by_name(usage), "project_count", "percentile_rank",
+                                   materialize=materialize)
     return attach_total(counts, count_projects(usage)).select(
         NAME,
         "project_count",
@@ -183,7 +185,7 @@ def count_projects_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def name_adoption_ranking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return name_ranking_from_usage(usage_of(_docs(spark, tables_dir), materialize=True))
+    return name_ranking_from_usage(usage_of(_docs(spark, tables_dir), materialize=True), materialize=True)
 
 
 def adoption_long_snapshot_job(
@@ -193,7 +195,7 @@ def adoption_long_snapshot_job(
     history_path = history_path or work_dir(spark, "adoption_long_history")
     usage = usage_of(_docs(spark, tables_dir), materialize=True)
     _require_usage(usage)
-    store_long_snapshot(long_from_usage(usage, run_date), history_path, known_nonempty=True)
+    store_long_snapshot(long_from_usage(usage, run_date, materialize=True), history_path, known_nonempty=True)
     return (read_long_history(spark, history_path)
             .where(F.col("run_date") == stamp_run_date(run_date)).select(*LONG_COLUMNS))
 
@@ -205,7 +207,7 @@ def adoption_wide_snapshot_job(
     history_path = history_path or work_dir(spark, "adoption_wide_history")
     usage = usage_of(_docs(spark, tables_dir), materialize=True)
     _require_usage(usage)
-    store_wide_snapshot(wide_from_usage(usage, run_date), history_path, known_nonempty=True)
+    store_wide_snapshot(wide_from_usage(usage, run_date, materialize=True), history_path, known_nonempty=True)
     return (read_wide_history(spark, history_path)
             .where(F.col("run_date") == stamp_run_date(run_date)).select(*WIDE_COLUMNS))
 
