@@ -34,10 +34,14 @@ def safe_share(count: Column | str, total: Column | str) -> Column:
     return F.try_divide(_col(count).cast("double"), _col(total).cast("double"))
 
 
+def utc_today() -> dt.date:
+    return dt.datetime.now(dt.timezone.utc).date()
+
+
 def stamp_run_date(run_date: dt.date | str | None = None) -> Column:
-    """The run date of a snapshot: the given day, or today's date in the session zone."""
+    """The run date of a snapshot: the given day, or today's date in UTC."""
     if run_date is None:
-        return F.current_date()
+        run_date = utc_today()
     if isinstance(run_date, str):
         run_date = dt.date.fromisoformat(run_date)
     return F.lit(run_date).cast("date")

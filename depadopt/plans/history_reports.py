@@ -76,7 +76,7 @@ def merge_history_into_current(spark: SparkSession, wide_history: DataFrame, tar
     lineage between steps. The loop is over run dates, a handful of values
     per year, not over data.
     """
-    done = existing_partitions(spark, target, "merged_through")
+    done = existing_partitions(spark, target, "merged_through", finished=True)
     run_dates = [r[0].isoformat() for r in
                  wide_history.select("run_date").distinct().orderBy("run_date").collect()]
     last = done[-1] if done else None

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depadopt.functions import stamp_run_date
+from depadopt.functions.columns import utc_today
 from depadopt.plans.snapshots import DEFAULT_RUN_DATE, store_wide_snapshot, usage_of, wide_from_usage
 from depadopt.schemas import WIDE_COLUMNS
 from depadopt.sources.documents import read_sbom_documents
@@ -40,6 +41,7 @@ def refresh_adoption_with_drops_job(
     spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE, target: str | None = None
 ) -> DataFrame:
     """Ingest the valid drops, then store the wide snapshot over documents and drops together."""
+    run_date = run_date or utc_today()
     target = target or work_dir(spark, "refresh_with_drops")
     drops = read_drops(spark, table_path(tables_dir, "sbom_drops"))
     loaded = ingest_drops(drops, f"{target}/drop_documents", f"{target}/quarantine")

@@ -105,12 +105,14 @@ def latest_by_ids_as_of_job(spark: SparkSession, tables_dir: str, as_of=dt.date(
     return lk.latest_by_ids_as_of(_long(spark, tables_dir), requested_ids(_requests(spark, tables_dir)), as_of)
 
 
-def latest_by_id_each_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The single-id lookup applied to every requested id, as a table.
+def latest_by_id_each_job(spark: SparkSession, tables_dir: str, dependency_id: str | None = None) -> DataFrame:
+    """The single-id lookup of ``dependency_id``, or without one of every requested id, as a table.
 
     Equivalent to calling ``latest_by_id`` once per id, but planned as one
     distributed top-1-per-id instead of one Spark job per id.
     """
+    if dependency_id is not None:
+        return lk.latest_by_id(_long(spark, tables_dir), dependency_id)
     return lk.latest_by_ids(_long(spark, tables_dir), requested_ids(_requests(spark, tables_dir)))
 
 

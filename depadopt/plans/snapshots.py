@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depadopt.functions import safe_share, stamp_run_date, versioned_id
+from depadopt.functions.columns import utc_today
 from depadopt.operators.counting import (
     NAME,
     VERSION,
@@ -192,6 +193,7 @@ def adoption_long_snapshot_job(
     spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE, history_path: str | None = None
 ) -> DataFrame:
     """Compute the long snapshot, store it in the long history, return the stored run."""
+    run_date = run_date or utc_today()  # once, as the run may pass midnight
     history_path = history_path or work_dir(spark, "adoption_long_history")
     usage = usage_of(_docs(spark, tables_dir), materialize=True)
     _require_usage(usage)
@@ -204,6 +206,7 @@ def adoption_wide_snapshot_job(
     spark: SparkSession, tables_dir: str, run_date=DEFAULT_RUN_DATE, history_path: str | None = None
 ) -> DataFrame:
     """Compute the wide snapshot, store it in the wide history, return the stored run."""
+    run_date = run_date or utc_today()  # once, as the run may pass midnight
     history_path = history_path or work_dir(spark, "adoption_wide_history")
     usage = usage_of(_docs(spark, tables_dir), materialize=True)
     _require_usage(usage)

@@ -1,9 +1,8 @@
 """Raw JSON SBOM drops: validation, quarantine and once-only loading.
 
-Payloads are parsed once into Spark's VARIANT type, JVM-side, and checked
-against the document schema by inspecting value types: no schema is ever
-inferred, and a wrongly typed field is caught instead of being coerced to
-text. A drop is valid when its payload, ignoring one leading byte-order
+Payloads are parsed once, JVM-side, with an explicit schema whose leaves keep
+their JSON type: no schema is ever inferred, no payload is too long, and a
+wrongly typed field is caught instead of being coerced to text. A drop is valid when its payload, ignoring one leading byte-order
 mark, is a JSON object whose ``documentNamespace`` (if present and not
 null) is a string, whose ``packages`` (if present and not null) is an array
 of objects or nulls, and whose elements' ``name`` and ``versionInfo`` (if
@@ -19,64 +18,52 @@ from depadopt.schemas import DROPS
 from depadopt.storage import path_exists
 
 BOM = "﻿"
-PACKAGES_TYPE = "array<struct<name:string,versionInfo:string>>"
+#: Leaves are VARIANT, so that a wrongly typed one is seen instead of turned into text.
+PARSED = ("documentNamespace variant, packages array<struct<name:variant,versionInfo:variant>>, _malformed string")
+LIMITLESS = str(2**31 - 1)
+PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_malformed", "maxStringLen": LIMITLESS, "maxNumLen": LIMITLESS}
 
 
 def read_drops(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DROPS).parquet(path)
 
 
-def parsed_payload(payload: Column | str = "payload") -> Column:
-    """The payload as a VARIANT, NULL when it is not one well-formed JSON value."""
-    p = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_parse_json(F.regexp_replace(p, "^" + BOM, ""))
+def _leaf_ok(leaf: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(leaf).isin("VOID", "STRING"), F.lit(True))
 
 
-def _type_of(v: Column, path: str) -> Column:
-    """JSON type name at ``path``: NULL when absent, ``VOID`` for a JSON null."""
-    return F.schema_of_variant(F.variant_get(v, path, "variant"))
+def _text(leaf: Column) -> Column:
+    return F.try_variant_get(leaf, "$", "string")
 
 
-def _text_or_missing(t: Column) -> Column:
-    return t.isNull() | t.isin("VOID", "STRING")
-
-
-def _element_ok(e: Column) -> Column:
-    t = F.schema_of_variant(e)
-    return (t == "VOID") | (
-        t.startswith("OBJECT")
-        & _text_or_missing(_type_of(e, "$.name"))
-        & _text_or_missing(_type_of(e, "$.versionInfo")))
-
-
-def rejection_reason(payload: Column | str = "payload", parsed: Column | None = None) -> Column:
-    """Why a drop cannot be loaded (``empty``, ``not_json``, ``not_object``,
-    ``bad_type``), or NULL when it is valid. The first reason that applies wins."""
-    p = F.col(payload) if isinstance(payload, str) else payload
-    v = parsed if parsed is not None else parsed_payload(p)
-    pk_t = _type_of(v, "$.packages")
-    elements = F.try_variant_get(v, "$.packages", "array<variant>")
-    typed = (_text_or_missing(_type_of(v, "$.documentNamespace"))
-             & (pk_t.isNull() | (pk_t == "VOID") | pk_t.startswith("ARRAY"))
-             & F.coalesce(F.forall(elements, _element_ok), F.lit(True)))
-    return (F.when(p.isNull() | (p == ""), F.lit("empty"))
-             .when(v.isNull(), F.lit("not_json"))
-             .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_object"))
-             .when(~typed, F.lit("bad_type")))
-
-
-def document_of(v: Column) -> Column:
-    """The loaded document: namespace and the packages' name and version, in order."""
-    return F.struct(
-        F.variant_get(v, "$.documentNamespace", "string").alias("documentNamespace"),
-        F.variant_get(v, "$.packages", PACKAGES_TYPE).alias("packages"),
-    )
+def _examine(payload: Column, parsed: Column, body: Column) -> Column:
+    """Reason and document of a parsed payload, as one struct."""
+    # Text after the value would go unnoticed in the parse. The length function limits digits, so long runs are cut.
+    short = F.regexp_replace(body, "([0-9]{10})[0-9]{90,}", "$1")
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), short, F.lit(',"end"]'))) == 2, F.lit(False))
+    packages_ok = F.coalesce(F.forall(parsed["packages"], lambda e: e.isNull() | (
+        _leaf_ok(e["name"]) & _leaf_ok(e["versionInfo"]))), F.lit(True))
+    reason = (F.when(payload.isNull() | (payload == ""), F.lit("empty"))
+              .when(~one_value, F.lit("not_json"))
+              .when(~F.ltrim(F.translate(F.substring(body, 1, 100), "\t\r\n", "   ")).startswith("{"), F.lit("not_object"))
+              .when(parsed["_malformed"].isNotNull() | ~_leaf_ok(parsed["documentNamespace"]) | ~packages_ok, F.lit("bad_type")))
+    document = F.struct(
+        _text(parsed["documentNamespace"]).alias("documentNamespace"),
+        F.transform(parsed["packages"], lambda e: F.when(e.isNotNull(), F.struct(
+            _text(e["name"]).alias("name"), _text(e["versionInfo"]).alias("versionInfo")))).alias("packages"))
+    return F.struct(reason.alias("reason"), document.alias("sbom"))
 
 
 def classify_drops(drops: DataFrame) -> DataFrame:
-    """Every drop with its parsed payload ``_v`` and ``reason`` (NULL when valid)."""
-    parsed = drops.withColumn("_v", parsed_payload("payload"))
-    return parsed.withColumn("reason", rejection_reason("payload", F.col("_v")))
+    """Every drop with its ``reason`` (``empty``, ``not_json``, ``not_object``, ``bad_type``; NULL when
+    valid) and its document ``sbom``: the namespace and the packages' name and version, in order.
+
+    The payload is parsed once: the parsed value is bound as the element of a
+    one-element array, so no step that uses the result repeats the parse.
+    """
+    body = F.regexp_replace("payload", "^" + BOM, "")
+    examined = F.transform(F.array(F.from_json(body, PARSED, PARSE_OPTIONS)), lambda v: _examine(F.col("payload"), v, body))
+    return drops.withColumn("_examined", F.explode(examined)).select("*", "_examined.*").drop("_examined")
 
 
 def quarantined_drops(drops: DataFrame) -> DataFrame:
@@ -93,12 +80,12 @@ def loaded_drops(drops: DataFrame) -> DataFrame:
     is found with an aggregate, which is combined map-side, so a line
     redelivered very often never lands in one task as a whole.
     """
-    valid = classify_drops(drops).where(F.col("reason").isNull())
-    first = (valid.groupBy("file_path", "line_no", "payload")
-             .agg(F.min(F.struct("received_at", "drop_id")).alias("_first")))
-    return first.select(
-        F.col("_first.drop_id").alias("drop_id"),
-        document_of(parsed_payload("payload")).alias("sbom"))
+    valid = (classify_drops(drops).where(F.col("reason").isNull())
+             .select("file_path", "line_no", F.sha2("payload", 256).alias("payload_sha256"), "received_at", "drop_id", "sbom"))
+    first = (valid.groupBy("file_path", "line_no", "payload_sha256")
+             .agg(F.min_by("sbom", F.struct("received_at", "drop_id")).alias("sbom"),
+                  F.min(F.struct("received_at", "drop_id")).alias("_first")))
+    return first.select(F.col("_first.drop_id").alias("drop_id"), "sbom")
 
 
 def append_new(df: DataFrame, target: str, key: str = "drop_id") -> DataFrame:
@@ -110,7 +97,7 @@ def append_new(df: DataFrame, target: str, key: str = "drop_id") -> DataFrame:
     spark = df.sparkSession
     fresh = df
     if path_exists(spark, target):
-        stored = spark.read.parquet(target).select(key)
+        stored = spark.read.schema(df.schema).parquet(target).select(key)
         fresh = df.join(stored, key, "left_anti")
     fresh.write.mode("append").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)

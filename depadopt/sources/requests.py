@@ -43,11 +43,11 @@ def _non_null(arr: Column) -> Column:
 
 
 def versions_size() -> Column:
-    return F.coalesce(F.size("dependency_versions"), F.lit(0))
+    return F.coalesce(F.array_size("dependency_versions"), F.lit(0))
 
 
 def names_size() -> Column:
-    return F.coalesce(F.size("dependency_names"), F.lit(0))
+    return F.coalesce(F.array_size("dependency_names"), F.lit(0))
 
 
 def id_requests(requests: DataFrame) -> DataFrame:

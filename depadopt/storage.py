@@ -1,8 +1,8 @@
 """Where jobs keep their intermediate and output tables.
 
 On a cluster the only safe scratch space is the shared folder named by
-``spark.checkpoint.dir``; jobs read it from the session and never fall back
-to a machine-local folder.
+``spark.checkpoint.dir``; jobs read it from the session. Only a local session
+without that setting, whose tasks share one file system, gets a temporary folder.
 """
 
 from __future__ import annotations
@@ -43,10 +43,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def existing_partitions(spark: SparkSession, target: str, column: str = "run_date") -> list[str]:
+def existing_partitions(spark: SparkSession, target: str, column: str = "run_date",
+                        finished: bool = False) -> list[str]:
     """Values of ``column=<value>`` partition folders committed under ``target``.
 
-    Only folder names are listed, so this costs one directory listing, not a scan.
+    Only folder names are listed, so this costs one directory listing, not a
+    scan. With ``finished``, each folder is a table of its own and counts only
+    once its write has completed.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -58,7 +61,8 @@ def existing_partitions(spark: SparkSession, target: str, column: str = "run_dat
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
+        if status.isDirectory() and name.startswith(prefix) and (
+                not finished or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))):
             out.append(name[len(prefix):])
     return sorted(out)
 

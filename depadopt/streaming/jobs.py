@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from depadopt.operators.counting import distinct_usage
 from depadopt.operators.edges import flatten_edges
 from depadopt.plans.lookups import answer_id_requests
 from depadopt.plans.snapshots import DEFAULT_RUN_DATE, name_ranking_from_usage, usage_of, wide_from_usage
-from depadopt.schemas import DROPS, REQUESTS, WIDE_COLUMNS
+from depadopt.schemas import DROPS, EDGES, LOADED_DROP, REQUESTS, WIDE_COLUMNS
 from depadopt.sources.documents import read_sbom_documents
-from depadopt.sources.drops import classify_drops, document_of, parsed_payload, quarantined_drops
+from depadopt.sources.drops import classify_drops, quarantined_drops
 from depadopt.sources.history import read_long_history, read_wide_history, write_partitions, write_snapshot
 from depadopt.storage import path_exists, stream_path, table_path, work_dir
 
@@ -41,21 +42,26 @@ def _run(stream_writer, checkpoint: str, available_now: bool = True):
     return query
 
 
-def _stored_before(spark: SparkSession, target: str, batch_id: int) -> DataFrame | None:
+def _stored(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """Rows written by micro-batches so far. The schema is given, as there may be no row yet."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(target)
+
+
+def _stored_before(spark: SparkSession, target: str, schema: T.StructType, batch_id: int) -> DataFrame | None:
     """Rows committed by earlier micro-batches; a replayed batch never sees its own output."""
     if not path_exists(spark, target):
         return None
-    return spark.read.parquet(target).where(F.col("batch_id") < batch_id)
+    return _stored(spark, target, schema).where(F.col("batch_id") < batch_id)
 
 
 def _delivered_documents(batch: DataFrame) -> DataFrame:
     """The valid drops of one micro-batch, one per delivery, with the delivery key."""
     valid = classify_drops(batch).where(F.col("reason").isNull())
-    keyed = valid.withColumn("payload_sha256", F.sha2("payload", 256))
+    keyed = valid.select("file_path", "line_no", F.sha2("payload", 256).alias("payload_sha256"),
+                         F.struct("received_at", "drop_id").alias("drop_id_by_arrival"), "sbom")
     first = (keyed.groupBy(*DELIVERY)
-             .agg(F.min(F.struct("received_at", "drop_id", "payload")).alias("_first")))
-    return first.select(*DELIVERY, F.col("_first.drop_id").alias("drop_id"),
-                        document_of(parsed_payload(F.col("_first.payload"))).alias("sbom"))
+             .agg(F.min("drop_id_by_arrival").alias("_first"), F.min_by("sbom", "drop_id_by_arrival").alias("sbom")))
+    return first.select(*DELIVERY, F.col("_first.drop_id").alias("drop_id"), "sbom")
 
 
 def ingest_batch(documents_target: str, quarantine_target: str):
@@ -69,7 +75,7 @@ def ingest_batch(documents_target: str, quarantine_target: str):
         write_partitions(quarantined_drops(batch).withColumn("batch_id", F.lit(batch_id)),
                          quarantine_target, "batch_id")
         fresh = _delivered_documents(batch)
-        earlier = _stored_before(spark, documents_target, batch_id)
+        earlier = _stored_before(spark, documents_target, fresh.schema, batch_id)
         if earlier is not None:
             fresh = fresh.join(earlier.select(*DELIVERY), DELIVERY, "left_anti")
         write_partitions(fresh.withColumn("batch_id", F.lit(batch_id)), documents_target, "batch_id")
@@ -83,7 +89,7 @@ def stream_sbom_drops(drops: DataFrame, target: str, available_now: bool = True)
 
 
 def loaded_documents(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(f"{target}/documents").select("drop_id", "sbom")
+    return _stored(spark, f"{target}/documents", LOADED_DROP).select("drop_id", "sbom")
 
 
 def stream_name_adoption(drops: DataFrame, target: str, available_now: bool = True):
@@ -95,7 +101,7 @@ def stream_name_adoption(drops: DataFrame, target: str, available_now: bool = Tr
     rewritten whole after each batch.
     """
     valid = classify_drops(drops).where(F.col("reason").isNull())
-    docs = valid.select(document_of(F.col("_v")).alias("sbom"))
+    docs = valid.select("sbom")
     pairs = (flatten_edges(docs).select("dependency_name", "project_id")
              .dropDuplicates(["dependency_name", "project_id"]))
     counts = pairs.groupBy("dependency_name").agg(F.count("project_id").alias("project_count"))
@@ -109,9 +115,9 @@ def stream_name_adoption(drops: DataFrame, target: str, available_now: bool = Tr
 
 def _append_new_usage(batch: DataFrame, usage_target: str, batch_id: int) -> None:
     valid = classify_drops(batch).where(F.col("reason").isNull())
-    docs = valid.select(document_of(F.col("_v")).alias("sbom"))
+    docs = valid.select("sbom")
     fresh = distinct_usage(flatten_edges(docs))
-    earlier = _stored_before(batch.sparkSession, usage_target, batch_id)
+    earlier = _stored_before(batch.sparkSession, usage_target, fresh.schema, batch_id)
     if earlier is not None:
         keys = ["dependency_name", "dependency_version", "project_id"]
         fresh = _null_safe_anti(fresh, earlier.select(*keys), keys)
@@ -140,8 +146,9 @@ def stream_wide_snapshot(drops: DataFrame, target: str, run_date=DEFAULT_RUN_DAT
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _append_new_usage(batch, usage_target, batch_id)
-        usage = spark.read.parquet(usage_target).drop("batch_id")
-        write_snapshot(wide_from_usage(usage, run_date), history)
+        usage = _stored(spark, usage_target, EDGES).select(*EDGES.names)
+        if not usage.isEmpty():  # no valid drop so far
+            write_snapshot(wide_from_usage(usage, run_date), history)
 
     return _run(drops.writeStream.foreachBatch(apply), f"{target}/_checkpoint", available_now)
 
@@ -159,7 +166,7 @@ def live_adoption_per_batch(base_usage: DataFrame, drops: DataFrame, target: str
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         _append_new_usage(batch, usage_target, batch_id)
-        usage = base_usage.unionByName(spark.read.parquet(usage_target).drop("batch_id")).distinct()
+        usage = base_usage.unionByName(_stored(spark, usage_target, EDGES).select(*EDGES.names)).distinct()
         ranking = name_ranking_from_usage(usage).withColumn("batch_id", F.lit(batch_id))
         write_partitions(ranking, f"{target}/published", "batch_id")
 

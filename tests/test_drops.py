@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import os
 
-from depadopt.sources.drops import loaded_drops, quarantined_drops, read_drops
+from depadopt.sources.drops import append_new, loaded_drops, quarantined_drops, read_drops
 from depadopt.schemas import DROPS
 
 
@@ -48,6 +48,9 @@ PAYLOADS = [
     '{"documentNamespace":"ns6","packages":[{"name":"e"',
     "<html>502 Bad Gateway</html>",
     "null", "[]", "12", '"text"', "{}", "", None, "\x00\x00",
+    '{"documentNamespace":"ns7","packages":[]} garbage', '{"documentNamespace":"ns8"}{"documentNamespace":"ns9"}',
+    '{"documentNamespace":"ns10","documentNamespace":"ns10","packages":[]}',
+    '{"documentNamespace":"ns11","packages":[],"extra":' + "7" * 1200 + "}",
     '{ "documentNamespace" : "caf\\u00e9" , "packages" : [ ] }',
 ]
 
@@ -69,11 +72,11 @@ def test_reasons_match_python(spark):
 
 def test_loaded_once_with_exact_fields(spark):
     loaded = {r.drop_id: r.sbom for r in loaded_drops(_frame(spark, PAYLOADS)).collect()}
-    assert 1000 not in loaded and set(loaded) == {1, 2, 3, 14, 18}
+    assert 1000 not in loaded and set(loaded) == {1, 2, 3, 14, 20, 21, 22}
     assert [None if p is None else (p.name, p.versionInfo) for p in loaded[1].packages] == [("a", "1"), None]
     assert loaded[3].packages[0].versionInfo is None
     assert loaded[14].documentNamespace is None and loaded[14].packages is None
-    assert loaded[18].documentNamespace == "café"
+    assert loaded[22].documentNamespace == "café"
 
 
 def test_stored_drops_cover_every_drop_once(spark, data_dir):
@@ -86,3 +89,17 @@ def test_stored_drops_cover_every_drop_once(spark, data_dir):
     assert {r.drop_id for r in q.collect()} == {k for k, v in python.items() if v}
     redelivered = every.subtract(q).subtract(l_ids).count()
     assert redelivered == drops.count() - q.count() - l_ids.count()
+
+
+def test_long_payload_is_loaded(spark):
+    payload = json.dumps({"documentNamespace": "ns", "packages": [{"name": "a", "filler": "x" * 30_000_000}]})
+    loaded = loaded_drops(_frame(spark, [payload], repeat_first=False)).collect()
+    assert [r.sbom.packages[0].name for r in loaded] == ["a"]
+
+
+def test_loading_resumes_after_a_stop_in_the_first_write(spark, tmp_path):
+    target = tmp_path / "documents"
+    (target / "_temporary").mkdir(parents=True)  # what an unfinished write leaves
+    drops = loaded_drops(_frame(spark, PAYLOADS))
+    once = append_new(drops, str(target)).count()
+    assert once == drops.count() and append_new(drops, str(target)).count() == once

@@ -3,7 +3,7 @@
 import datetime as dt
 
 
-from depadopt.plans.snapshots import adoption_wide
+from depadopt.plans.snapshots import adoption_wide, name_ranking_from_usage, usage_of
 from depadopt.schemas import DROPS
 from depadopt.sources.drops import loaded_drops
 from depadopt.streaming import jobs as S
@@ -76,3 +76,21 @@ def test_request_stream_answers_each_request_once(spark, tmp_path):
     got = rows(spark.read.parquet(str(tmp_path / "out" / "answers")).drop("batch_id"))
     assert got == sorted([(1, "ok", "a", 1.0, 1.0, "2025-02-28"), (2, "not_found", None, None, None, None)],
                          key=repr)
+
+
+def test_streams_survive_a_first_batch_without_a_valid_drop(spark, tmp_path):
+    drops = _made_up_drops()
+    landing = str(tmp_path / "landing")
+    _land(spark, landing, [drops[2:3], drops[:2] + drops[3:]])
+    want = loaded_drops(spark.createDataFrame(drops, DROPS))
+    read = lambda: S.read_drop_stream(spark, landing, files_per_batch=1)
+    S.stream_sbom_drops(read(), str(tmp_path / "docs"))
+    assert rows(S.loaded_documents(spark, str(tmp_path / "docs"))) == rows(want)
+    S.stream_wide_snapshot(read(), str(tmp_path / "wide"), dt.date(2025, 9, 1))
+    got = spark.read.parquet(str(tmp_path / "wide" / "adoption_wide_history"))
+    wide = adoption_wide(want, dt.date(2025, 9, 1))
+    assert rows(got.select(*wide.columns)) == rows(wide)
+    S.live_adoption_per_batch(usage_of(want.limit(0)), read(), str(tmp_path / "live"))
+    last = spark.read.parquet(str(tmp_path / "live" / "published")).where("batch_id = 1")
+    exact = name_ranking_from_usage(usage_of(want))
+    assert rows(last.select(*exact.columns)) == rows(exact)

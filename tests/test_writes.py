@@ -79,3 +79,12 @@ def test_compaction_and_merge_are_restartable(spark, tmp_path):
     assert merged.where(F.col("dependency_name") == "a").where(F.col("dependency_version") == "1") \
                  .first().run_date == dt.date(2024, 1, 2)
     assert merged.count() == history.select("dependency_name", "dependency_version").distinct().count()
+
+
+def test_merge_ignores_an_unfinished_state(spark, tmp_path):
+    runs = adoption_wide(docs_frame(spark, CORE), "2025-01-31").unionByName(
+        adoption_wide(docs_frame(spark, CORE[:1]), "2025-02-28"))
+    want = rows(merge_history_into_current(spark, runs, str(tmp_path / "whole")))
+    merge_history_into_current(spark, runs.where("run_date = '2025-01-31'"), str(tmp_path / "stopped"))
+    (tmp_path / "stopped" / "merged_through=2025-02-28").mkdir()  # what an unfinished write leaves
+    assert rows(merge_history_into_current(spark, runs, str(tmp_path / "stopped"))) == want
