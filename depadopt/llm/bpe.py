@@ -2,9 +2,9 @@
 
 In the encoding of a word, the tokens up to any point are exactly the encoding
 of that prefix. So one token, the last, describes a prefix: the rest is the
-encoding of the prefix before it. Distinct words are put into a trie, and a
-depth-first walk finds the last token of every node once, for all words that
-share the prefix. A token may follow another exactly when encoding the two
+encoding of the prefix before it. A depth-first walk through the trie of all
+distinct words finds the last token of every prefix once, for all words that
+share it. A token may follow another exactly when encoding the two
 alone leaves them apart.
 """
 
@@ -26,11 +26,15 @@ from depadopt.llm.words import text_blocks
 from depadopt.storage import table_path
 
 #: Pieces of text whose encoding a process remembers, and bytes of text that it encodes together.
-MAX_CACHED = 500_000
+MAX_CACHED = 700_000
 TEXT_BLOCK = 4 << 20
 ENCODED = "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
 
 
+#: Latin letters but the dotted capital I, whose lower case is two characters.
+LATIN = re.compile("[A-Za-z\u00c0-\u012f\u0131-\u024f]+")
+
+
 class TrieEncoder:
     """Encodes texts with a word-level BPE vocabulary whose words end in a suffix such as ``</w>``.
 
@@ -46,12 +50,29 @@ class TrieEncoder:
         self.vocab: dict[str, int] = model["vocab"]
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {(a, b): i for i, (a, b) in enumerate(pairs)}
-        self.longest = max(map(len, self.vocab))
+        self.ids = {token: str(number) for token, number in self.vocab.items()}
+        #: Length of the longest token with the same last four characters, inside and at the end of words.
+        self.reach: tuple[dict[str, int], dict[str, int]] = ({}, {})
+        for token in self.vocab:
+            inside = not (self.end and token.endswith(self.end))
+            body = token if inside else token[:-len(self.end)]
+            for place in (0, 1) if not self.end else (0,) if inside else (1,):
+                self.reach[place][body[-4:]] = max(len(body), self.reach[place].get(body[-4:], 3))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
+        #: How the pre-tokeniser writes Latin letters, if it keeps runs of letters whole and in lower case.
+        self.letters = self._latin_letters()
         self.follows: dict[tuple[str, str], bool] = {}
         self.known: dict[str, tuple[int, str, str]] = {}
 
+    def _latin_letters(self) -> dict[int, str]:
+        cut, normal = self.splitter.pre_tokenizer.pre_tokenize_str, self.splitter.normalizer.normalize_str
+        letters = [c for c in map(chr, range(0x250)) if c.isalpha() and c.lower() == c]
+        whole = "".join(letters)
+        if len(cut(whole)) != 1 or normal("ABC" + whole) != "abc" + whole:
+            return {}
+        return {ord(c): cut(c)[0][0] for c in letters}
+
     def symbols(self, token: str) -> list[str]:
         """Single characters, the last one with the word end if the token has it."""
         if self.end and token.endswith(self.end):
@@ -72,63 +93,62 @@ class TrieEncoder:
         found = self.follows[left, right] = parts == [left, right]
         return found
 
-    def last_token(self, prefix: str, last: list[str], end: int = 0) -> str:
-        """Last token of the encoding of ``prefix``, which closes with ``end`` characters of word end.
+    def encode_words(self, words: set[str]) -> dict[str, list[str]]:
+        """Tokens of every word, finding the last token of each shared prefix once.
 
-        ``last`` has the last token of every shorter prefix.
+        Sorted words are their trie in depth-first order: what a word shares
+        with the one before is the path that the walk does not leave, and
+        ``last`` holds the last token of every prefix on it.
         """
-        vocab, follows, size = self.vocab, self.follows, len(prefix)
-        for start in range(max(0, size - self.longest), size - end):
-            token = prefix[start:]
-            if token in vocab:
-                if not start:
-                    return token
-                fits = follows.get((last[start], token))
-                if fits or fits is None and self.may_follow(last[start], token):
-                    return token
-        raise ValueError(f"the vocabulary lacks the last symbol of {prefix!r}")
-
-    def encode_words(self, words: set[str]) -> dict[str, list[str]]:
-        """Tokens of every word, walking their trie once."""
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for c in word:
-                node = node.setdefault(c, {})
-            node[""] = word
+        vocab, follows, ending = self.vocab, self.follows, self.end
         out: dict[str, list[str]] = {}
-        last = [""]  # last token of each prefix of the current path
-        path: list[tuple[str, dict]] = [("", trie)]
-        while path:
-            prefix, node = path.pop()
-            depth = len(prefix)
-            if depth:
-                del last[depth:]
-                last.append(self.last_token(prefix, last))
-            for c, child in node.items():
-                if c:
-                    path.append((prefix + c, child))
-                    continue
-                # A whole word: its last symbol also carries the word end.
-                token = self.last_token(prefix + self.end, last, len(self.end))
-                tokens, at = [token], depth + len(self.end) - len(token)
-                while at:
-                    token = last[at]
-                    tokens.append(token)
-                    at -= len(token)
-                tokens.reverse()
-                out[child] = tokens
+        last, previous = [""], ""
+        for word in sorted(words):
+            size, shared = len(word), 0
+            for a, b in zip(previous, word):
+                if a != b:
+                    break
+                shared += 1
+            del last[min(shared, size - 1) + 1:]
+            for stop in range(len(last), size + 1):
+                suffix = ending if stop == size else ""
+                reach = self.reach[stop == size].get(word[stop - 4:stop], 3) if stop > 3 else stop
+                for start in range(max(0, stop - reach), stop):
+                    token = word[start:stop] + suffix
+                    if token in vocab:
+                        fits = not start or follows.get((last[start], token))
+                        if fits or fits is None and self.may_follow(last[start], token):
+                            break
+                else:
+                    raise ValueError(f"the vocabulary lacks a symbol of {word!r}")
+                if stop < size:
+                    last.append(token)
+            tokens, at = [token], start
+            while at:
+                tokens.append(last[at])
+                at -= len(last[at])
+            tokens.reverse()
+            out[word] = tokens
+            previous = word
         return out
 
     def split_words(self, chunks: set[str]) -> dict[str, list[str]]:
         """Words of every chunk, by the tokenizer file's own normaliser and pre-tokeniser.
 
-        Chunks are handed over in one string, as blanks part words anyway; only
-        those with other white space inside go one by one.
+        Words of Latin letters only are known to stay whole. Other chunks are
+        handed over in one string, as blanks part words anyway; only those with
+        other white space inside go one by one.
         """
         normal, cut = self.splitter.normalizer.normalize_str, self.splitter.pre_tokenizer.pre_tokenize_str
-        plain = [c for c in chunks if c.split() == [c]]
-        out = {c: [w for w, _ in cut(normal(c))] for c in chunks.difference(plain)}
+        out, rest = {}, []
+        for chunk in chunks:
+            if self.letters and chunk.isalpha() and (chunk.isascii() or LATIN.fullmatch(chunk)):
+                lower = chunk.lower()
+                out[chunk] = [lower if lower.isascii() else lower.translate(self.letters)]
+            else:
+                rest.append(chunk)
+        plain = [c for c in rest if c.split() == [c]]
+        out |= {c: [w for w, _ in cut(normal(c))] for c in set(rest).difference(plain)}
         if not plain:
             return out
         joined = normal(" ".join(plain))
@@ -149,19 +169,13 @@ class TrieEncoder:
         """Encode pieces of text between blanks: number of tokens, ids, and tokens, each as text."""
         if len(self.known) + len(chunks) > MAX_CACHED:
             self.known.clear()
-        collecting = gc.isenabled()
-        gc.disable()  # a trie is many small objects and no cycles
-        try:
-            split = self.split_words(chunks)
-            encoded = {word: (len(tokens), " ".join([str(self.vocab[t]) for t in tokens]), " ".join(tokens))
-                       for word, tokens in self.encode_words({w for found in split.values() for w in found}).items()}
-            for chunk, found in split.items():
-                parts = [encoded[w] for w in found]
-                self.known[chunk] = parts[0] if len(parts) == 1 else (
-                    sum([p[0] for p in parts]), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts]))
-        finally:
-            if collecting:
-                gc.enable()
+        split = self.split_words(chunks)
+        encoded = {word: (len(tokens), " ".join([self.ids[t] for t in tokens]), " ".join(tokens))
+                   for word, tokens in self.encode_words({w for found in split.values() for w in found}).items()}
+        for chunk, found in split.items():
+            parts = [encoded[w] for w in found]
+            self.known[chunk] = parts[0] if len(parts) == 1 else (
+                sum([p[0] for p in parts]), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts]))
 
     def encode(self, texts: list[str]) -> Iterator[list[tuple[int, str, str]]]:
         """Encoded pieces of every text, in order. Words new to the encoder are learnt together first."""
@@ -204,11 +218,13 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def encoded(texts: pa.Array) -> pa.Array:
         encoder = encoder_for(definition.value)
         rows = []
+        gc.disable()  # tries and tables of words are many small objects without cycles
         for start, stop, _, _ in text_blocks(texts, TEXT_BLOCK):
             for pieces in encoder.encode([t or "" for t in texts[start:stop].to_pylist()]):
                 rows.append((sum([p[0] for p in pieces]),
                              hashlib.sha256(" ".join([p[1] for p in pieces]).encode()).hexdigest(),
                              hashlib.sha256(" ".join([p[2] for p in pieces]).encode()).hexdigest()))
+        gc.enable()
         names = ["n_tokens", "ids_sha256", "decoded_sha256"]
         return pa.StructArray.from_arrays(
             [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.string()))], names)
