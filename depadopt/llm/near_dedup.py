@@ -4,9 +4,9 @@
    equal sets form a class, represented by the smallest id from here on.
 2. Classes whose signatures agree in a whole band share a bucket. In each
    bucket all members are compared with one hub, which is linear in the
-   bucket. Only members that the verified links leave outside the bucket's
-   largest component are then compared with the members of its other
-   components, so no pair of different components goes unchecked.
+   bucket. Where the verified links leave several components in a bucket, an
+   exact filter on the rarest shingles finds the pairs across components that
+   can still be similar, so no link is lost and no group is paired with itself.
 3. A candidate's signatures are compared batch by batch. After each batch the
    pair is dropped if the chance that its similarity reaches the threshold,
    given the agreements so far, is below the chosen miss probability.
@@ -19,7 +19,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depadopt.llm.components import connected_components
@@ -31,6 +31,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
 BATCH = 20
 MISS = 1e-6
+BROADCAST_IDS = 2_000_000
 
 _SEEDS = np.random.Generator(np.random.PCG64(99)).integers(1, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64)
 _SEEDS[0] |= np.uint64(1)
@@ -116,18 +117,63 @@ def promising(percent: int):
     return F.arrow_udf(test, "boolean")
 
 
-def verified_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The candidate pairs (a, b) whose sets reach the threshold, as links (a, b)."""
-    side = lambda name: classes.select(F.col("doc_id").alias(name), F.col("signature").alias(f"{name}_signature"))
-    likely = stored(pairs.join(side("b"), "b").join(side("a"), "a")
-                    .where(promising(percent)("a_signature", "b_signature")).select("a", "b"), "likely")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.join(wanted, "doc_id").select("doc_id", F.arrow_udf(shingle_set, "array<bigint>")("text").alias("s"))
+def sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, s): the shingle sets of some documents, computed from their texts again.
+
+    Up to ``BROADCAST_IDS`` ids are broadcast, so that texts are filtered where
+    they are read; more are joined by a shuffle.
+    """
+    ids = stored(ids.distinct(), "ids")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return stored(docs.join(ids, "doc_id").select("doc_id", F.arrow_udf(shingle_set, "array<bigint>")("text").alias("s"))
                   .dropDuplicates(["doc_id"]), "sets")
+
+
+def likely_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The candidate pairs (a, b) that pass the sequential test on their signatures."""
+    side = lambda name: classes.select(F.col("doc_id").alias(name), F.col("signature").alias(f"{name}_signature"))
+    return stored(pairs.join(side("b"), "b").join(side("a"), "a")
+                  .where(promising(percent)("a_signature", "b_signature")).select("a", "b"), "likely")
+
+
+def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets reach the threshold."""
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("s").alias(f"{name}_set"))
     shared = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - shared
-    return likely.join(side("b"), "b").join(side("a"), "a").where(100 * shared >= percent * union).select("a", "b")
+    return pairs.join(side("b"), "b").join(side("a"), "a").where(100 * shared >= percent * union).select("a", "b")
+
+
+def pairs_across_components(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair (a, b) of different components in ``placed`` (doc_id, component) that may reach the threshold.
+
+    Two sets that similar share one of their rarest shingles: of n, the
+    n + 1 - percent * n / 100 rarest are enough. A shingle's documents outside
+    its largest component are paired with those of its other components, if
+    the shingles that follow it in both sets could still suffice when it is
+    the first that they share.
+    """
+    shingles = sets.select("doc_id", F.size("s").alias("n"), F.explode("s").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
+    doc = Window.partitionBy("doc_id")
+    rare = (shingles.join(common, "shingle")
+            # Shingles of a single document come first of all and match nothing.
+            .select("doc_id", "n", "shingle", (F.row_number().over(doc.orderBy("documents", "shingle"))
+                                               + F.col("n") - F.count("*").over(doc)).alias("at"))
+            .where(F.col("at") <= F.floor(F.col("n") * (100 - percent) / 100) + 1)
+            .join(placed, "doc_id").select("shingle", "doc_id", "component", "n", (F.col("n") - F.col("at") + 1).alias("left")))
+    rare = stored(rare, "rare")
+    parts = rare.groupBy("shingle", "component").agg(F.count("*").alias("documents"))
+    top = (parts.groupBy("shingle").agg(F.max(F.struct("documents", "component")).alias("top"), F.count("*").alias("k"))
+           .where("k > 1").select("shingle", F.col("top.component").alias("top")))
+    split = rare.join(top, "shingle")
+    outside = split.where("component <> top").select("shingle", F.col("doc_id").alias("a"), F.col("component").alias("a_component"),
+                                                      F.col("n").alias("a_n"), F.col("left").alias("a_left"))
+    others = split.select("shingle", F.col("doc_id").alias("b"), "component", "top", "n", "left")
+    enough = F.least("a_left", "left") * (100 + percent) >= percent * (F.col("a_n") + F.col("n"))
+    return (outside.join(others, "shingle").where("a_component <> component and (component = top or a < b)").where(enough)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -147,25 +193,22 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     rows = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
     hubs = rows.groupBy("band", "key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = stored(rows.join(hubs, ["band", "key"]).select("band", "key", "hub", "doc_id"), "buckets")
+    members = stored(rows.join(hubs.drop("n"), ["band", "key"]), "buckets")
     stars = members.where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(verified_links(stars, classes, docs, percent), "verified")
+    likely = likely_pairs(stars, classes, percent)
+    links = stored(verified_links(
+        likely, sets_of(docs, likely.select(F.col("a").alias("doc_id")).union(likely.select("b"))), percent), "verified")
 
     found = connected_components(links)
-    placed = stored(
-        members.join(found, members.doc_id == found.node, "left")
-        .select("band", "key", "hub", "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed")
-    parts = placed.groupBy("band", "key", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("band", "key").agg(F.max(F.struct("n", "component")).alias("top"), F.count("*").alias("k"))
-    split = placed.join(largest.where("k > 1").select("band", "key", F.col("top.component").alias("top")), ["band", "key"])
-    outside = split.where("component <> top and doc_id <> hub").select(
-        "band", "key", F.col("doc_id").alias("a"), F.col("component").alias("a_component"))
-    others = split.where("doc_id <> hub").select("band", "key", F.col("doc_id").alias("b"), "component", "top")
-    rest = (outside.join(others, ["band", "key"])
-            .where("a_component <> component and (component = top or a < b)")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    more = verified_links(rest, classes, docs, percent)
-    found = connected_components(links.union(more))
+    placed = (members.select("band", "key", "doc_id").join(found, members.doc_id == found.node, "left")
+              .select("band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    bucket = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = stored(placed.join(bucket.where("low < high"), ["band", "key"]).select("doc_id", "component").distinct(), "placed")
+    sets = sets_of(docs, placed.select("doc_id"))
+    rest = likely_pairs(pairs_across_components(placed, sets, percent), classes, percent)
+    more = stored(verified_links(rest, sets, percent), "verified")
+    if not more.isEmpty():
+        found = connected_components(links.union(more))
 
     named = (classes.select(*key, F.col("doc_id").alias("node")).join(found, "node", "left")
              .select(*key, F.coalesce("component", "node").alias("component_id")))
