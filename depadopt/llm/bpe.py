@@ -59,11 +59,13 @@ class TrieEncoder:
             for place in (0, 1) if not self.end else (0,) if inside else (1,):
                 self.reach[place][body[-4:]] = max(len(body), self.reach[place].get(body[-4:], 3))
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.names = {number: token for token, number in self.ids.items()} | {str(n): t for t, n in self.special.items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         #: How the pre-tokeniser writes Latin letters, if it keeps runs of letters whole and in lower case.
         self.letters = self._latin_letters()
         self.follows: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, tuple[int, str, str]] = {}
+        #: Pieces of text between blanks and their ids as text.
+        self.known: dict[str, str] = {}
 
     def _latin_letters(self) -> dict[int, str]:
         cut, normal = self.splitter.pre_tokenizer.pre_tokenize_str, self.splitter.normalizer.normalize_str
@@ -166,19 +168,18 @@ class TrieEncoder:
         return out
 
     def learn(self, chunks: set[str]) -> None:
-        """Encode pieces of text between blanks: number of tokens, ids, and tokens, each as text."""
+        """Encode pieces of text between blanks and remember their ids."""
         if len(self.known) + len(chunks) > MAX_CACHED:
             self.known.clear()
         split = self.split_words(chunks)
-        encoded = {word: (len(tokens), " ".join([self.ids[t] for t in tokens]), " ".join(tokens))
+        ids = self.ids
+        encoded = {word: " ".join([ids[t] for t in tokens])
                    for word, tokens in self.encode_words({w for found in split.values() for w in found}).items()}
         for chunk, found in split.items():
-            parts = [encoded[w] for w in found]
-            self.known[chunk] = parts[0] if len(parts) == 1 else (
-                sum([p[0] for p in parts]), " ".join([p[1] for p in parts]), " ".join([p[2] for p in parts]))
+            self.known[chunk] = encoded[found[0]] if len(found) == 1 else " ".join([encoded[w] for w in found])
 
-    def encode(self, texts: list[str]) -> Iterator[list[tuple[int, str, str]]]:
-        """Encoded pieces of every text, in order. Words new to the encoder are learnt together first."""
+    def encode(self, texts: list[str]) -> Iterator[str]:
+        """The ids of every text, joined by blanks. Words new to the encoder are learnt together first."""
         parts = [self.special_pattern.split(t) if self.special_pattern else [t] for t in texts]
         parts = [[self.special[p] if i % 2 else p.replace("\n", " ").split(" ") for i, p in enumerate(x)] for x in parts]
         chunks = {c for text in parts for part in text[::2] for c in part}
@@ -186,12 +187,17 @@ class TrieEncoder:
             self.learn(chunks.difference(self.known))
             if not chunks <= self.known.keys():  # making room dropped some
                 self.learn(chunks.difference(self.known))
-        names = {number: token for token, number in self.special.items()}
+        known = self.known
         for text in parts:
             out = []
             for i, part in enumerate(text):
-                out += [(1, str(part), names[part])] if i % 2 else [self.known[c] for c in part]
-            yield [x for x in out if x[0]]
+                out += [str(part)] if i % 2 else [known[c] for c in part if known[c]]
+            yield " ".join(out)
+
+    def decode(self, ids: str) -> str:
+        """The tokens of ids joined by blanks, also joined by blanks."""
+        names = self.names
+        return " ".join([names[i] for i in ids.split(" ")]) if ids else ""
 
 
 _encoders: dict[str, TrieEncoder] = {}
@@ -220,10 +226,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         rows = []
         gc.disable()  # tries and tables of words are many small objects without cycles
         for start, stop, _, _ in text_blocks(texts, TEXT_BLOCK):
-            for pieces in encoder.encode([t or "" for t in texts[start:stop].to_pylist()]):
-                rows.append((sum([p[0] for p in pieces]),
-                             hashlib.sha256(" ".join([p[1] for p in pieces]).encode()).hexdigest(),
-                             hashlib.sha256(" ".join([p[2] for p in pieces]).encode()).hexdigest()))
+            for ids in encoder.encode([t or "" for t in texts[start:stop].to_pylist()]):
+                rows.append((ids.count(" ") + 1 if ids else 0, hashlib.sha256(ids.encode()).hexdigest(),
+                             hashlib.sha256(encoder.decode(ids).encode()).hexdigest()))
         gc.enable()
         names = ["n_tokens", "ids_sha256", "decoded_sha256"]
         return pa.StructArray.from_arrays(
