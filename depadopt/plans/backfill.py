@@ -1,8 +1,8 @@
-"""Month-end histories rebuilt from the loaded documents in one pass.
+"""Month-end histories rebuilt from one read of the packages of the loaded documents.
 
 Recomputing a snapshot for every month end would read the corpus once per
-month. Instead, every (package, project) pair is reduced to the first month
-in which it was loaded; a package's count at month end E is then the number
+month. Instead, every (package, version, project) is reduced once to the first
+month in which it was loaded, and kept in the checkpoint folder; a package's count at month end E is then the number
 of its pairs whose first month is at or before E, a running sum over the
 months. The work is proportional to the input plus the output (one row per
 package per month end since it first appeared), and counts can never fall
@@ -24,7 +24,7 @@ from depadopt.operators.ranking import percent_rank_by_count
 from depadopt.schemas import LONG_COLUMNS, WIDE_COLUMNS
 from depadopt.sources.documents import read_sbom_documents
 from depadopt.sources.history import read_long_history, read_wide_history, write_partitions
-from depadopt.storage import existing_partitions, table_path, work_dir
+from depadopt.storage import existing_partitions, shared_dir, table_path, work_dir
 
 
 def _month_ends_since(first: str, last: str) -> F.Column:
@@ -53,9 +53,12 @@ def cumulative_counts(rows: DataFrame, keys: Sequence[str], last_month: DataFram
 
 
 def _monthly_inputs(docs: DataFrame):
-    edges = flatten_edges(docs, "loaded_at").withColumn("_month", month_end("loaded_at"))
-    bounds = docs.agg(F.max("loaded_at").alias("_last_at")).select(month_end("_last_at").alias("_last"))
-    first_doc = docs.agg(F.min("loaded_at").alias("_first_at")).select(month_end("_first_at").alias("_first"))
+    shared_dir(docs.sparkSession)
+    edges = (flatten_edges(docs, "loaded_at").groupBy(NAME, VERSION, PROJECT).agg(F.min("loaded_at").alias("_at"))
+             .select(NAME, VERSION, PROJECT, month_end("_at").alias("_month")).checkpoint())
+    span = (docs.agg(F.min("loaded_at").alias("_first_at"), F.max("loaded_at").alias("_last_at"))
+            .select(month_end("_first_at").alias("_first"), month_end("_last_at").alias("_last")).checkpoint())
+    bounds, first_doc = span.select("_last"), span.select("_first")
     totals = cumulative_counts(
         edges.select(F.lit(1).alias("_all"), PROJECT, "_month"), ["_all"], bounds, "total_project_count"
     ).drop("_all")
@@ -76,7 +79,7 @@ def backfill_long(docs: DataFrame) -> DataFrame:
     ).select(F.lit("version").alias("metric_level"), versioned_id(NAME, VERSION).alias("dependency_id"),
              "run_date", "project_count")
     ranked = percent_rank_by_count(names.unionByName(versions), "project_count", "percentile_rank",
-                                   ["run_date", "metric_level"])
+                                   ["run_date", "metric_level"], few_groups=False)
     return ranked.join(F.broadcast(totals), "run_date").select(
         "metric_level", "dependency_id", "project_count", "total_project_count",
         safe_share("project_count", "total_project_count").alias("relative_distribution"),
@@ -88,11 +91,11 @@ def backfill_wide(docs: DataFrame) -> DataFrame:
     edges, bounds, totals = _monthly_inputs(docs)
     names = percent_rank_by_count(
         cumulative_counts(edges.select(NAME, PROJECT, "_month"), [NAME], bounds, "project_count_name"),
-        "project_count_name", "percentile_rank_name", ["run_date"])
+        "project_count_name", "percentile_rank_name", ["run_date"], few_groups=False)
     filled = edges.select(NAME, fill_unknown_version(VERSION).alias(VERSION), PROJECT, "_month")
     versions = percent_rank_by_count(
         cumulative_counts(filled, [NAME, VERSION], bounds, "project_count_version"),
-        "project_count_version", "percentile_rank_version", ["run_date"])
+        "project_count_version", "percentile_rank_version", ["run_date"], few_groups=False)
     joined = versions.join(names, [NAME, "run_date"], "inner").join(F.broadcast(totals), "run_date")
     return joined.select(
         "run_date", NAME, VERSION,

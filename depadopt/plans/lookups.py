@@ -2,8 +2,8 @@
 
 The request table is exploded into key tables with array functions; each
 distinct key is looked up once, then joined back to the requests that asked
-for it. A hot key asked for by many requests makes that join skewed on the
-request side; adaptive execution splits such partitions.
+for it. The looked-up rows are stored first: the join then shuffles both of
+its sides, and adaptive execution can split a key that most requests ask for.
 """
 
 from __future__ import annotations
@@ -45,10 +45,16 @@ def _status_only(requests: DataFrame, status: str, columns: list[str]) -> DataFr
         *[F.lit(None).cast(_TYPES[c]).alias(c) for c in columns[2:]])
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    target = work_dir(df.sparkSession, "looked_up")
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 def answer_id_requests(long_history: DataFrame, requests: DataFrame) -> DataFrame:
     """One answer per id request: an ``ok`` row per found id, else one ``not_found`` row."""
     keys = id_request_keys(requests)
-    latest = lk.latest_by_ids(long_history, keys.select("dependency_id"))
+    latest = _stored(lk.latest_by_ids(long_history, keys.select("dependency_id")))
     ok = keys.join(latest, "dependency_id", "inner").select(
         "request_id", F.lit("ok").alias("status"), *ID_ANSWER_COLUMNS[2:])
     missing = id_requests(requests).select("request_id").join(
@@ -62,9 +68,9 @@ def answer_name_requests(wide_history: DataFrame, requests: DataFrame) -> DataFr
     pair_keys = pair_request_keys(requests)
     name_keys = name_request_keys(requests)
     by_pair = pair_keys.join(
-        lk.latest_by_pairs(wide_history, pair_keys), ["dependency_name", "dependency_version"], "inner")
+        _stored(lk.latest_by_pairs(wide_history, pair_keys)), ["dependency_name", "dependency_version"], "inner")
     by_name = name_keys.join(
-        lk.latest_by_names(wide_history, name_keys.select("dependency_name")), "dependency_name", "inner")
+        _stored(lk.latest_by_names(wide_history, name_keys.select("dependency_name"))), "dependency_name", "inner")
     ok = (by_pair.unionByName(by_name)
           .select("request_id", F.lit("ok").alias("status"), *NAME_ANSWER_COLUMNS[2:]))
     reqs = wide_requests(requests)

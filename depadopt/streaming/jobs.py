@@ -8,12 +8,13 @@ from pyspark.sql import types as T
 
 from depadopt.operators.counting import distinct_usage
 from depadopt.operators.edges import flatten_edges
+from depadopt.plans.history_reports import current_long_metrics
 from depadopt.plans.lookups import answer_id_requests
 from depadopt.plans.snapshots import DEFAULT_RUN_DATE, name_ranking_from_usage, usage_of, wide_from_usage
 from depadopt.schemas import DROPS, EDGES, LOADED_DROP, REQUESTS, WIDE_COLUMNS
 from depadopt.sources.documents import read_sbom_documents
 from depadopt.sources.drops import classify_drops, quarantined_drops
-from depadopt.sources.history import read_long_history, read_wide_history, write_partitions, write_snapshot
+from depadopt.sources.history import read_long_history, read_wide_history, write_partitions, write_snapshot, write_table
 from depadopt.storage import path_exists, stream_path, table_path, work_dir
 
 DELIVERY = ["file_path", "line_no", "payload_sha256"]
@@ -175,9 +176,18 @@ def live_adoption_per_batch(base_usage: DataFrame, drops: DataFrame, target: str
 
 def stream_request_answers(long_history: DataFrame, requests: DataFrame, target: str,
                            available_now: bool = True):
-    """Answer id requests as they arrive against the stored long history."""
+    """Answer id requests as they arrive against the stored long history.
+
+    The history is reduced to each id's newest row once, when the stream
+    starts, so that no batch scans all runs.
+    """
+    spark = requests.sparkSession
+    current = work_dir(spark, "current_long")
+    write_table(current_long_metrics(long_history), current)
+    newest = read_long_history(spark, current)
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        answers = answer_id_requests(long_history, batch).withColumn("batch_id", F.lit(batch_id))
+        answers = answer_id_requests(newest, batch).withColumn("batch_id", F.lit(batch_id))
         write_partitions(answers, f"{target}/answers", "batch_id")
 
     return _run(requests.writeStream.foreachBatch(apply), f"{target}/_checkpoint", available_now)
