@@ -101,15 +101,17 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     """
     spark = docs.sparkSession
     nothing = F.array().cast("array<string>")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("blob", F.unhex(F.sha2("text", 256)))
-    versions = stored(texts.select("doc_id", "blob"), "versions")
-    unseen = versions.groupBy("blob").agg(F.min(F.struct("doc_id")).alias("one"))
+    # A row is found again by its id and a quick hash, as ids may repeat; the digest is computed only once.
+    texts = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+             .withColumn("one", F.struct("doc_id", F.xxhash64("text").alias("quick"))))
+    versions = stored(texts.select("doc_id", "one", F.unhex(F.sha2("text", 256)).alias("blob")), "versions")
+    unseen = versions.groupBy("blob").agg(F.min("one").alias("one"))
     if path_exists(spark, ledger):
         seen = _current(spark.read.schema(LEDGER).parquet(ledger), rules).groupBy("blob").agg(F.collect_set("kind").alias("seen"))
         unseen = unseen.join(seen, "blob", "left").withColumn("seen", F.coalesce("seen", nothing)).where(F.size("seen") < len(rules))
     else:
         unseen = unseen.withColumn("seen", nothing)
-    fresh = texts.withColumn("one", F.struct("doc_id")).join(unseen, ["one", "blob"])
+    fresh = texts.join(unseen, "one")
     find_secrets(fresh, rules).write.mode("append").parquet(ledger)
     order = F.array_position(F.array(*[F.lit(r.kind) for r in rules]), F.col("kind")).alias("rule")
     found = (_current(spark.read.schema(LEDGER).parquet(ledger), rules).where("start is not null").groupBy("blob")
