@@ -2,7 +2,8 @@
 
 One model is fitted to the URLs that rules allow and one to those they block.
 Both are variable-order Markov models: a character's chance given the longest
-known context, smoothed by the chances given shorter ones. A URL is blocked
+known context, smoothed by the chances given shorter ones. Contexts are as long
+as the URLs repeat them, so what the models know grows with the input. A URL is blocked
 when its log-likelihood under the blocked model exceeds that under the allowed
 one by more than a calibrated amount per character.
 
@@ -34,8 +35,6 @@ RULES = (
     UrlRule("block", "net", "/es/"), UrlRule("block", "net", "/fr/"),
 )
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Longest context. Characters are folded to 32 symbols, so there are at most 32 ** 4 n-grams whatever the input.
-ORDER = 3
 #: Share of the rule-labelled URLs on the wrong side of the level, if the two kinds were evenly spread.
 TAIL = 0.01
 
@@ -57,40 +56,65 @@ def apply_rules(rules: tuple[UrlRule, ...]) -> Column:
     return F.coalesce(*fits)
 
 
-def symbols(url: Column) -> Column:
-    """The URL in 32 symbols: letters in one case, one digit for all, and the commonest marks."""
-    folded = F.regexp_replace(F.translate(url, UPPER, LOWER), "[0-9]+", "0")
-    return F.regexp_replace(folded, "[^a-z0/.=-]", "_")
+def places(urls: DataFrame) -> DataFrame:
+    """(id, block, allow, at, size, context, next): every character of ``url`` behind each of its contexts.
 
-
-def ngrams(urls: DataFrame) -> DataFrame:
-    """(url key, n-gram): every character behind its context of up to ORDER characters; ``^`` pads the start."""
-    padded = F.concat(F.lit("^" * ORDER), "symbols")
-    grams = F.transform(F.sequence(F.lit(1), F.length("symbols")), lambda i: F.substring(padded, i, ORDER + 1))
-    return urls.where(F.length("symbols") > 0).select("symbols", *[c for c in urls.columns if c != "symbols"],
-                                                      F.explode(grams).alias("gram"))
-
-
-def log_ratios(counts: DataFrame) -> DataFrame:
-    """(gram, ratio): log chance of the last character under the blocked model minus that under the allowed one.
-
-    ``counts`` has (gram, block, allow). Each order mixes the observed share
-    with the shorter context's chance, which weighs as much as one observation
-    per distinct character seen in the context.
+    Contexts have 0, 1, 2, 4, ... characters, as far back as the URL's start,
+    which counts as a character too. They are known by 64-bit codes, each made
+    of those of its halves, so long URLs cost little more a character.
+    """
+    url = F.col("url")
+    single = F.transform(F.concat(F.array(F.lit("")), F.split(url, "")), lambda c: F.xxhash64(c))
+    sizes = F.expr("transform(sequence(0, int(log2(length(url)))), k -> shiftleft(1, k))")
+    codes = F.aggregate(sizes, F.array(single), lambda found, size: F.concat(found, F.array(F.transform(
+        F.element_at(found, -1), lambda code, i: F.xxhash64(code, F.get(F.element_at(found, -1), i - size))))))
+
+    def behind(codes: Column, sizes: Column) -> Column:
+        context = lambda at, size, code, c: F.struct(
+            at.alias("at"), size.alias("size"), code.alias("context"), c.alias("next"))
+        return F.flatten(F.transform(F.split(url, ""), lambda c, at: F.concat(
+            F.array(context(at, F.lit(0), F.lit(0).cast("long"), c)),
+            F.transform(F.filter(sizes, lambda size: size <= at + 1),
+                        lambda size, k: context(at, size, F.get(F.get(codes, k), at), c)))))
+
+    # Bound as an element of an array, the codes are computed once a URL.
+    found = F.flatten(F.transform(F.array(F.struct(codes.alias("codes"), sizes.alias("sizes"))),
+                                  lambda v: behind(v["codes"], v["sizes"])))
+    return urls.select("id", "block", "allow", F.explode(found).alias("p")).select("id", "block", "allow", "p.*")
+
+
+def score_urls(urls: DataFrame) -> DataFrame:
+    """(id, ratio) of ``urls`` (id, url, block, allow): mean log ratio of the two models' chances per character.
+
+    Each context mixes the observed share of the character with its chance in
+    the shorter context, which weighs as much as one observation per distinct
+    character seen in the context. A URL's own occurrence at a place is left
+    out there, so labelled URLs are scored like new ones.
     """
-    table = counts.select("gram", *[F.lit(1 / 32).alias(f"p_{v}") for v in ("block", "allow")])
-    for order in range(ORDER + 1):
-        tail = F.expr(f"right(gram, {order + 1})")
-        level = counts.groupBy(tail.alias("tail")).agg(F.sum("block").alias("block"), F.sum("allow").alias("allow"))
-        context = F.expr(f"left(tail, {order})")
-        totals = level.groupBy(context.alias("context")).agg(
-            *[f(v) for v in ("block", "allow") for f in (
-                lambda v: F.sum(v).alias(f"n_{v}"), lambda v: F.count_if(F.col(v) > 0).alias(f"k_{v}"))])
-        level = level.withColumn("context", context).join(totals, "context").drop("context")
-        table = table.withColumn("tail", tail).join(level, "tail").select("gram", *[
-            F.when(F.col(f"n_{v}") > 0, (F.col(v) + F.col(f"k_{v}") * F.col(f"p_{v}")) / (F.col(f"n_{v}") + F.col(f"k_{v}")))
-            .otherwise(F.col(f"p_{v}")).alias(f"p_{v}") for v in ("block", "allow")])
-    return table.select("gram", F.log(F.col("p_block") / F.col("p_allow")).alias("ratio"))
+    kinds = ("block", "allow")
+    grams = stored(places(urls).groupBy("context", "next").agg(
+        *[F.sum(v).alias(f"c_{v}") for v in kinds], F.count("*").alias("seen")), "url-grams")
+    alphabet = max(1, grams.where("context = 0").count())
+    # A context that occurs only once says nothing about its only place.
+    totals = grams.groupBy("context").agg(F.sum("seen").alias("seen"), *[f(v) for v in kinds for f in (
+        lambda v: F.sum(f"c_{v}").alias(f"n_{v}"), lambda v: F.count_if(F.col(f"c_{v}") > 0).alias(f"k_{v}"))])
+    known = grams.drop("seen").join(totals.where("seen > 1 and n_block + n_allow > 0").drop("seen"), "context")
+
+    def mixed(v: str) -> list[Column]:
+        """Share of the character, and weight of its chance in the shorter context."""
+        count, total = F.col(f"c_{v}") - F.col(v), F.col(f"n_{v}") - F.col(v)
+        distinct = F.col(f"k_{v}") - F.when((F.col(v) > 0) & (count == 0), 1).otherwise(0)
+        return [F.when(total > 0, count / (total + distinct)).otherwise(0.0).alias(f"share_{v}"),
+                F.when(total > 0, distinct / (total + distinct)).otherwise(1.0).alias(f"rest_{v}")]
+
+    # Places are far larger than the stored URLs from which their size is estimated, so neither side is broadcast.
+    steps = (places(urls).hint("merge").join(known, ["context", "next"])
+             .select("id", "at", F.struct("size", *[c for v in kinds for c in mixed(v)]).alias("step"))
+             .groupBy("id", "at").agg(F.array_sort(F.collect_list("step")).alias("steps")))
+    chance = lambda v: F.aggregate("steps", F.lit(1 / alphabet), lambda p, s: s[f"share_{v}"] + s[f"rest_{v}"] * p)
+    sums = steps.select("id", F.log(chance("block") / chance("allow")).alias("ratio")).groupBy("id").agg(F.sum("ratio").alias("ratio"))
+    return urls.join(sums, "id", "left").select(
+        *urls.columns, (F.coalesce("ratio", F.lit(0.0)) / F.length("url")).alias("ratio"))
 
 
 def filter_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, tail: float = TAIL) -> DataFrame:
@@ -102,23 +126,21 @@ def filter_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, tail: floa
     NULL or empty URLs, the verdict is ``allow``. Columns of the same names
     are replaced. Counts cover all rows, repeated ones each time.
     """
-    new = ["host", "path", "rule", "ratio", "verdict", "symbols", "_r"]
+    new = ["host", "path", "rule", "ratio", "verdict", "_r"]
     host, path = url_parts(F.col("url"))
     base = pages.select(*[c for c in pages.columns if c not in new], host.alias("host"), path.alias("path"))
-    base = base.withColumn("_r", apply_rules(rules)).withColumn("symbols", F.coalesce(symbols(F.col("url")), F.lit("")))
-    # URLs equal in symbols share all n-grams and so their score.
-    kinds = stored(base.groupBy("symbols").agg(*[
-        F.count_if(F.col("_r.verdict") == v).alias(v) for v in ("block", "allow")]), "url-kinds")
-    grams = ngrams(kinds)
-    counts = stored(grams.groupBy("gram").agg(F.sum("block").alias("block"), F.sum("allow").alias("allow")), "url-grams")
-    ratios = F.broadcast(log_ratios(counts))  # at most 32 ** 4 short rows
-    scored = stored(grams.join(ratios, "gram").groupBy("symbols").agg(
-        F.avg("ratio").alias("ratio"), F.first("allow").alias("allow"), F.first("block").alias("block")), "url-scores")
+    base = base.withColumn("_r", apply_rules(rules))
+    # A URL becomes hundreds of rows, so the few bytes of all URLs are spread over many tasks.
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    urls = stored(base.where("url <> ''").groupBy("url").agg(*[
+        F.count_if(F.col("_r.verdict") == v).alias(v) for v in ("block", "allow")]).repartition(tasks, "url")
+        .withColumn("id", F.monotonically_increasing_id()), "urls")
+    scored = stored(score_urls(urls), "url-scores")
     high, low = scored.agg(F.percentile("ratio", F.lit(1 - tail), F.col("allow")),
                            F.percentile("ratio", F.lit(tail), F.col("block"))).first()
     method = F.lit("allow") if high is None or low is None else (
         F.when(F.col("ratio") > (high + low) / 2, "block").otherwise("allow"))
-    return (base.join(scored.select("symbols", "ratio"), "symbols", "left")
+    return (base.join(scored.select("url", "ratio"), "url", "left")
             .select(*[c for c in pages.columns if c not in new], "host", "path", F.col("_r.rule").alias("rule"), "ratio",
                     F.coalesce("_r.verdict", method).alias("verdict")))
 
