@@ -25,7 +25,8 @@ from tokenizers import Tokenizer
 from depadopt.llm.words import text_blocks
 from depadopt.storage import table_path
 
-#: Pieces of text whose encoding a process remembers, and bytes of text that it encodes together.
+#: Pieces of text whose encoding a process remembers (more only if texts encoded together have more), and bytes of
+#: text that it encodes together.
 MAX_CACHED = 700_000
 TEXT_BLOCK = 4 << 20
 ENCODED = "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
@@ -169,8 +170,6 @@ class TrieEncoder:
 
     def learn(self, chunks: set[str]) -> None:
         """Encode pieces of text between blanks and remember their ids."""
-        if len(self.known) + len(chunks) > MAX_CACHED:
-            self.known.clear()
         split = self.split_words(chunks)
         ids = self.ids
         encoded = {word: " ".join([ids[t] for t in tokens])
@@ -183,10 +182,12 @@ class TrieEncoder:
         parts = [self.special_pattern.split(t) if self.special_pattern else [t] for t in texts]
         parts = [[self.special[p] if i % 2 else p.replace("\n", " ").split(" ") for i, p in enumerate(x)] for x in parts]
         chunks = {c for text in parts for part in text[::2] for c in part}
-        if not chunks <= self.known.keys():
-            self.learn(chunks.difference(self.known))
-            if not chunks <= self.known.keys():  # making room dropped some
-                self.learn(chunks.difference(self.known))
+        fresh = chunks.difference(self.known)
+        if fresh:
+            if len(self.known) + len(fresh) > MAX_CACHED:  # make room, but keep all pieces of these texts together
+                self.known.clear()
+                fresh = chunks
+            self.learn(fresh)
         known = self.known
         for text in parts:
             out = []
