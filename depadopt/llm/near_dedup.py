@@ -1,7 +1,7 @@
 """Near duplicates by MinHash: banded candidates, sequential Bayesian pruning, exact verification.
 
 1. Every text becomes the set of its distinct runs of five words. Texts with
-   equal sets form a class, represented by the smallest id from here on.
+   equal sets form a class, a node from here on, represented by its first document.
 2. Classes whose signatures agree in a whole band share a bucket. In each
    bucket all members are compared with one hub, which is linear in the
    bucket. Where the verified links leave several components in a bucket, an
@@ -117,36 +117,37 @@ def promising(percent: int):
     return F.arrow_udf(test, "boolean")
 
 
-def sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """(doc_id, s): the shingle sets of some documents, computed from their texts again.
+def sets_of(docs: DataFrame, classes: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, s): the shingle sets of some classes, computed again from the texts that represent them.
 
-    Up to ``BROADCAST_IDS`` ids are broadcast, so that texts are filtered where
+    Up to ``BROADCAST_IDS`` nodes are broadcast, so that texts are filtered where
     they are read; more are joined by a shuffle.
     """
-    ids = stored(ids.distinct(), "ids")
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    return stored(docs.join(ids, "doc_id").select("doc_id", F.arrow_udf(shingle_set, "array<bigint>")("text").alias("s"))
-                  .dropDuplicates(["doc_id"]), "sets")
+    wanted = stored(classes.join(nodes.distinct(), "node").select("node", F.col("doc_id").alias("_id"), "text_hash"), "nodes")
+    if wanted.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    texts = docs.withColumn("_hash", F.xxhash64("text"))
+    return stored(texts.join(wanted, (F.col("_hash") == F.col("text_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+                  .select("node", F.arrow_udf(shingle_set, "array<bigint>")("text").alias("s")).dropDuplicates(["node"]), "sets")
 
 
 def likely_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """The candidate pairs (a, b) that pass the sequential test on their signatures."""
-    side = lambda name: classes.select(F.col("doc_id").alias(name), F.col("signature").alias(f"{name}_signature"))
+    side = lambda name: classes.select(F.col("node").alias(name), F.col("signature").alias(f"{name}_signature"))
     return stored(pairs.join(side("b"), "b").join(side("a"), "a")
                   .where(promising(percent)("a_signature", "b_signature")).select("a", "b"), "likely")
 
 
 def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the threshold."""
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("s").alias(f"{name}_set"))
+    side = lambda name: sets.select(F.col("node").alias(name), F.col("s").alias(f"{name}_set"))
     shared = F.size(F.array_intersect("a_set", "b_set"))
     union = F.size("a_set") + F.size("b_set") - shared
     return pairs.join(side("b"), "b").join(side("a"), "a").where(100 * shared >= percent * union).select("a", "b")
 
 
 def pairs_across_components(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair (a, b) of different components in ``placed`` (doc_id, component) that may reach the threshold.
+    """Every pair (a, b) of different components in ``placed`` (node, component) that may reach the threshold.
 
     Two sets that similar share one of their rarest shingles: of n, the
     n + 1 - percent * n / 100 rarest are enough. A shingle's documents outside
@@ -154,69 +155,79 @@ def pairs_across_components(placed: DataFrame, sets: DataFrame, percent: int) ->
     the shingles that follow it in both sets could still suffice when it is
     the first that they share.
     """
-    shingles = sets.select("doc_id", F.size("s").alias("n"), F.explode("s").alias("shingle"))
+    shingles = sets.select("node", F.size("s").alias("n"), F.explode("s").alias("shingle"))
     common = shingles.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
-    doc = Window.partitionBy("doc_id")
+    doc = Window.partitionBy("node")
     rare = (shingles.join(common, "shingle")
             # Shingles of a single document come first of all and match nothing.
-            .select("doc_id", "n", "shingle", (F.row_number().over(doc.orderBy("documents", "shingle"))
+            .select("node", "n", "shingle", (F.row_number().over(doc.orderBy("documents", "shingle"))
                                                + F.col("n") - F.count("*").over(doc)).alias("at"))
             .where(F.col("at") <= F.floor(F.col("n") * (100 - percent) / 100) + 1)
-            .join(placed, "doc_id").select("shingle", "doc_id", "component", "n", (F.col("n") - F.col("at") + 1).alias("left")))
+            .join(placed, "node").select("shingle", "node", "component", "n", (F.col("n") - F.col("at") + 1).alias("left")))
     rare = stored(rare, "rare")
     parts = rare.groupBy("shingle", "component").agg(F.count("*").alias("documents"))
     top = (parts.groupBy("shingle").agg(F.max(F.struct("documents", "component")).alias("top"), F.count("*").alias("k"))
            .where("k > 1").select("shingle", F.col("top.component").alias("top")))
     split = rare.join(top, "shingle")
-    outside = split.where("component <> top").select("shingle", F.col("doc_id").alias("a"), F.col("component").alias("a_component"),
+    outside = split.where("component <> top").select("shingle", F.col("node").alias("a"), F.col("component").alias("a_component"),
                                                       F.col("n").alias("a_n"), F.col("left").alias("a_left"))
-    others = split.select("shingle", F.col("doc_id").alias("b"), "component", "top", "n", "left")
+    others = split.select("shingle", F.col("node").alias("b"), "component", "top", "n", "left")
     enough = F.least("a_left", "left") * (100 + percent) >= percent * (F.col("a_n") + F.col("n"))
     return (outside.join(others, "shingle").where("a_component <> component and (component = top or a < b)").where(enough)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
+    """(doc_id, text_hash, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
     Documents are linked when their sets of five-word runs have a Jaccard
     similarity of at least ``percent`` hundredths. ``component_id`` is the
-    smallest id reachable over links and ``kept`` marks it. NULL texts and
-    texts without words are linked with nothing. Rows that repeat an id get
-    one result each.
+    smallest id reachable over links, and ``kept`` marks the document that has
+    it. NULL ids come after all others: such a row is kept only if nothing
+    that it is linked with has an id, and ``component_id`` is NULL then. Among
+    rows of one id, or of none, the smallest ``text_hash`` (xxhash64) decides,
+    so only rows that repeat both id and text are kept together. NULL texts and
+    texts without words are linked with nothing and kept.
     """
     docs = docs.select("doc_id", "text")
-    sketches = stored(docs.select("doc_id", F.arrow_udf(sketch, SKETCH)("text").alias("s")).select("doc_id", "s.*"), "sketches")
+    sketches = stored(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.arrow_udf(sketch, SKETCH)("text").alias("s"))
+                      .select("doc_id", "text_hash", "s.*"), "sketches")
     key = ["n_shingles", "first", "second"]
+    order = [F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"]
     classes = stored(sketches.where("n_shingles > 0").groupBy(*key)
-                     .agg(F.min(F.struct("doc_id", "bands", "signature")).alias("m")).select(*key, "m.*"), "classes")
+                     .agg(F.min(F.struct(*order, "bands", "signature")).alias("m"))
+                     .select(*key, "m.*").drop("unnamed").withColumn("node", F.monotonically_increasing_id()), "classes")
 
-    rows = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
-    hubs = rows.groupBy("band", "key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    rows = classes.select("node", F.posexplode("bands").alias("band", "key"))
+    hubs = rows.groupBy("band", "key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     members = stored(rows.join(hubs.drop("n"), ["band", "key"]), "buckets")
-    stars = members.where("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+    stars = members.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     likely = likely_pairs(stars, classes, percent)
     links = stored(verified_links(
-        likely, sets_of(docs, likely.select(F.col("a").alias("doc_id")).union(likely.select("b"))), percent), "verified")
+        likely, sets_of(docs, classes, likely.select(F.col("a").alias("node")).union(likely.select("b"))), percent), "verified")
 
     found = connected_components(links)
-    placed = (members.select("band", "key", "doc_id").join(found, members.doc_id == found.node, "left")
-              .select("band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component")))
+    placed = (members.select("band", "key", "node").join(found, "node", "left")
+              .select("band", "key", "node", F.coalesce("component", "node").alias("component")))
     bucket = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = stored(placed.join(bucket.where("low < high"), ["band", "key"]).select("doc_id", "component").distinct(), "placed")
-    sets = sets_of(docs, placed.select("doc_id"))
+    placed = stored(placed.join(bucket.where("low < high"), ["band", "key"]).select("node", "component").distinct(), "placed")
+    sets = sets_of(docs, classes, placed.select("node"))
     rest = likely_pairs(pairs_across_components(placed, sets, percent), classes, percent)
     more = stored(verified_links(rest, sets, percent), "verified")
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
-    named = (classes.select(*key, F.col("doc_id").alias("node")).join(found, "node", "left")
-             .select(*key, F.coalesce("component", "node").alias("component_id")))
-    return (sketches.select("doc_id", *key).join(named, key, "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    named = stored(classes.select(*key, "node", F.struct(*order).alias("row")).join(found, "node", "left")
+                   .select(*key, "row", F.coalesce("component", "node").alias("component")), "named")
+    first = named.groupBy("component").agg(F.min("row").alias("first_row"))
+    named = named.join(first, "component").select(*key, "first_row")
+    alone = F.col("first_row").isNull()
+    return sketches.select("doc_id", "text_hash", *key).join(named, key, "left").select(
+        "doc_id", "text_hash", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("first_row.doc_id")).alias("component_id"),
+        (alone | F.col("doc_id").eqNullSafe(F.col("first_row.doc_id")) & (F.col("text_hash") == F.col("first_row.text_hash")))
+        .alias("kept"))
 
 
 def near_duplicate_classes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate class of every document, at a similarity of 0.85."""
-    return near_duplicates(spark.read.parquet(table_path(tables_dir, "documents")), percent=85)
+    return near_duplicates(spark.read.parquet(table_path(tables_dir, "documents")), percent=85).drop("text_hash")
