@@ -101,8 +101,8 @@ class Layout:
         while box.lines and not box.lines[-1]:
             box.lines.pop()
         lines = box.lines
-        if tag in CELL:
-            row = next((b for t, _, b in reversed(self.stack) if t in ("tr", "table")), outer)
+        row = next((b for t, _, b in reversed(self.stack) if t in ("tr", "table")), None) if tag in CELL else None
+        if row is not None:  # a cell outside any table is a block like others
             if not row.rows or row.tag == "table":
                 row.rows.append([])
             row.rows[-1].append(" ".join(filter(None, lines)))
