@@ -39,7 +39,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines whose text occurs more than once: document, line number, words, and first place of that text."""
     lines = (_keyed(docs).select(*DOC, F.posexplode(F.split("text", "\n")).alias("_line", "content"))
              .select(*DOC, "_line", F.xxhash64("content").alias("_h1"), F.xxhash64(F.lit(1), "content").alias("_h2"),
-                     (F.length("content") - F.length(F.translate("content", " ", "")) + 1).alias("_words")))
+                     F.greatest(F.lit(1), F.regexp_count("content", F.lit(r"\S+"))).alias("_words")))
     first = (lines.groupBy("_h1", "_h2").agg(F.min(_place()).alias("_name"), F.count("*").alias("_n"))
              .where("_n > 1").drop("_n"))
     return lines.join(first, ["_h1", "_h2"]).select(*DOC, "_line", "_words", "_name")
@@ -113,7 +113,7 @@ def later_copies(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` without later copies of repeated runs of lines, and the number of ``removed_lines``.
 
-    A run counts from ``min_words`` words (at least one a line) on, so common
+    A run counts from ``min_words`` words on, which white space of any kind parts (at least one a line), so common
     short lines stay. The first copy in the order of ``doc_id`` and line stays.
     NULL and empty texts are unchanged; rows that repeat both id and text are
     one document and all get its result; a NULL id sorts first. Other columns
