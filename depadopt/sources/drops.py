@@ -45,7 +45,7 @@ def _examine(payload: Column, parsed: Column, body: Column) -> Column:
         _leaf_ok(e["name"]) & _leaf_ok(e["versionInfo"]))), F.lit(True))
     reason = (F.when(payload.isNull() | (payload == ""), F.lit("empty"))
               .when(~one_value, F.lit("not_json"))
-              .when(~F.ltrim(F.translate(F.substring(body, 1, 100), "\t\r\n", "   ")).startswith("{"), F.lit("not_object"))
+              .when(~body.rlike(r"^[ \t\r\n]*+\{"), F.lit("not_object"))
               .when(parsed["_malformed"].isNotNull() | ~_leaf_ok(parsed["documentNamespace"]) | ~packages_ok, F.lit("bad_type")))
     document = F.struct(
         _text(parsed["documentNamespace"]).alias("documentNamespace"),

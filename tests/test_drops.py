@@ -97,6 +97,13 @@ def test_long_payload_is_loaded(spark):
     assert [r.sbom.packages[0].name for r in loaded] == ["a"]
 
 
+def test_payload_behind_much_white_space_is_loaded(spark):
+    payloads = [" \n\t\r" * 100 + '{"documentNamespace":"ns"}', "\n" * 200 + "[]"]  # made up
+    drops = _frame(spark, payloads, repeat_first=False)
+    assert [r.sbom.documentNamespace for r in loaded_drops(drops).collect()] == ["ns"]
+    assert [(r.drop_id, r.reason) for r in quarantined_drops(drops).collect()] == [(2, "not_object")]
+
+
 def test_loading_resumes_after_a_stop_in_the_first_write(spark, tmp_path):
     target = tmp_path / "documents"
     (target / "_temporary").mkdir(parents=True)  # what an unfinished write leaves
