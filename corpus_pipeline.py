@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depadopt.llm.bpe import encode_documents
@@ -33,16 +33,27 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
             .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
 
 
+def is_row(docs: DataFrame, rows: DataFrame) -> Column:
+    """Join condition: a document's id and text are those of ``rows`` (doc_id, text_hash). Ids may repeat or be NULL."""
+    return (F.xxhash64(docs["text"]) == rows["text_hash"]) & docs["doc_id"].eqNullSafe(rows["doc_id"])
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    others = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates, and one row of those that repeat both id and text."""
+    rows = stored(near_duplicates(docs).groupBy("doc_id", "text_hash").agg(
+        F.first("kept").alias("kept"), F.count("*").alias("copies")).where("not kept or copies > 1"), "near-duplicate-rows")
+    repeated = rows.where("kept")
+    # Only rows that do repeat are shuffled with their texts.
+    once = (docs.join(repeated, is_row(docs, repeated), "left_semi").withColumn("_hash", F.xxhash64("text"))
+            .dropDuplicates(["doc_id", "_hash"]).drop("_hash"))
+    return docs.join(rows, is_row(docs, rows), "left_anti").unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = find_benchmark_passages(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+    leaks = find_benchmark_passages(keyed, spark.read.parquet(table_path(tables_dir, "benchmark"))).select("doc_id.*").distinct()
+    return docs.join(leaks, is_row(docs, leaks), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
