@@ -5,6 +5,9 @@ edits shares at least m + 1 - q (e + 1) q-grams with the place, all of them on
 e + 1 neighbouring diagonals (text position minus passage position). Shared
 q-grams are counted in overlapping bands of diagonals; only bands that reach
 the bound are verified by an alignment that stays inside the band.
+
+Short passages would match by chance with edits, so they are found only as
+exact runs of whole words, by the codes of such runs.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depadopt.llm.words import PUNCTUATION, text_blocks
+from depadopt.llm.words import PUNCTUATION, mix, text_blocks, words_of
 from depadopt.storage import table_path
 
 Q = 8
@@ -54,6 +57,18 @@ def qgrams(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def word_runs(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of all runs of ``size`` words inside the normalised texts, and the text of each."""
+    words = words_of(data, offsets, PUNCTUATION)
+    n = max(0, len(words.code) - size + 1)
+    codes = np.zeros(n, dtype=np.uint64)
+    for i in range(size):
+        codes = mix(codes * np.uint64(31) + words.code[i:i + n])
+    text = np.searchsorted(words.first, np.arange(len(words.code)), side="right") - 1
+    inside = text[:n] == text[size - 1:size - 1 + n]
+    return codes[inside], text[:n][inside]
+
+
 def banded_edits(passage: np.ndarray, text: np.ndarray, most: int) -> int:
     """Fewest edits that turn the passage into some part of ``text``, or ``most`` + 1 if there are more.
 
@@ -74,6 +89,8 @@ class PassageIndex:
 
     def __init__(self, passages: list[str]) -> None:
         self.passages = []
+        #: Per number of words, the codes of short passages and which passages have them.
+        self.short: dict[int, dict[int, list[int]]] = {}
         grams, owners, places = [], [], []
         for i, passage in enumerate(passages):
             data = np.frombuffer(passage.encode(), np.uint8)
@@ -84,6 +101,10 @@ class PassageIndex:
                 grams.append(found)
                 owners.append(np.full(len(found), i))
                 places.append(np.arange(len(found)))
+            elif len(data):
+                ends = np.array([0, len(data)])
+                size = len(words_of(data, ends, PUNCTUATION).code)
+                self.short.setdefault(size, {}).setdefault(int(word_runs(data, ends, size)[0][0]), []).append(i)
         sizes = np.array([len(p) for p in self.passages], dtype=np.int64)
         self.edits = (sizes * EDIT_SHARE).astype(np.int64)
         self.least = np.maximum(1, sizes + 1 - Q * (self.edits + 1))
@@ -119,6 +140,11 @@ class PassageIndex:
         """(passage, edits) of every passage in each text, once each."""
         out: list[list[tuple[int, int]]] = [[] for _ in offsets[1:]]
         data, offsets = normalise(data, offsets)
+        for size, codes in self.short.items():
+            found, texts = word_runs(data, offsets, size)
+            hit = np.isin(found, np.fromiter(codes, np.uint64, len(codes)))
+            for code, text in sorted(set(zip(found[hit].tolist(), texts[hit].tolist()))):
+                out[text] += [(i, 0) for i in codes[code]]
         grams = qgrams(data)
         if not len(self.grams) or not len(grams):
             return out
@@ -173,12 +199,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Case, punctuation and white space do not count; up to a twentieth of an item's
     characters (bytes of UTF-8) may be edited. Items with fewer than
-    ``LEAST_CHARACTERS`` of them, NULL ones included, are too short to tell.
+    ``LEAST_CHARACTERS`` of them must occur as they are, in whole words; NULL
+    ones and those without words are not found.
     NULL and empty documents hold nothing; repeated rows are reported each
     time. The benchmark is taken in blocks of about ``BENCHMARK_BLOCK``
     bytes, the only data every task receives.
     """
-    benchmark = benchmark.where(F.octet_length("text") >= LEAST_CHARACTERS).select("item_id", "text")
+    benchmark = benchmark.where("text is not null").select("item_id", "text")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BENCHMARK_BLOCK))
     found = []
