@@ -9,17 +9,21 @@ broadcast back: one row per stored run, a size bounded by the schedule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from depadopt.operators.latest import latest_dates, latest_per_key
 from depadopt.operators.lookups import long_ties, name_ties, pair_ties
-from depadopt.schemas import LONG_COLUMNS, WIDE_COLUMNS
-from depadopt.sources.history import read_long_history, read_wide_history, write_partitions, write_table
-from depadopt.storage import existing_partitions, path_exists, table_path, work_dir
+from depadopt.schemas import CURRENT, LONG, LONG_COLUMNS, WIDE, WIDE_COLUMNS
+from depadopt.sources.history import (
+    finish_replacements, import_history, read_long_history, read_wide_history, replace_rows, write_table)
+from depadopt.storage import path_exists, table_path, work_dir
 
 NAME = "dependency_name"
 VERSION = "dependency_version"
+#: Parts of a current-metrics table. More make smaller rewrites, and smaller files.
+CURRENT_PARTS = 16
 
 def long_row_ties() -> list:
     """Order of an id's rows sharing the newest date, down to every column."""
@@ -66,38 +70,41 @@ def merge_run(current: DataFrame, run: DataFrame) -> DataFrame:
     return latest_per_key(tagged, [NAME, VERSION], ties).select(*WIDE_COLUMNS)
 
 
-def merge_history_into_current(spark: SparkSession, wide_history: DataFrame, target: str) -> DataFrame:
-    """Merge every run of ``wide_history`` into the current table at ``target``, oldest first.
+def current_part(parts: int) -> Column:
+    """The part of a current-metrics table that holds a (name, version)."""
+    return F.pmod(F.xxhash64(NAME, VERSION), F.lit(parts)).cast("int").alias("part")
 
-    Each merged state is committed as ``target/merged_through=<run_date>``;
-    a restart resumes after the newest committed state and never re-applies
-    a run. Only the current table and one run are read per step (the run by
-    a filter on ``run_date``), and reading the committed state back cuts the
-    lineage between steps. The loop is over run dates, a handful of values
-    per year, not over data.
+
+def merge_into_current(spark: SparkSession, run: DataFrame, target: str, parts: int = CURRENT_PARTS) -> None:
+    """Upsert one run into the current-metrics table ``target/current``.
+
+    The table is split by a hash of the key, and only parts that the run has
+    keys of are read and rewritten; all others keep their files.
     """
-    done = existing_partitions(spark, target, "merged_through", finished=True)
-    run_dates = [r[0].isoformat() for r in
-                 wide_history.select("run_date").distinct().orderBy("run_date").collect()]
-    last = done[-1] if done else None
-    for d in run_dates:
-        if last is not None and d <= last:
-            continue
-        run = wide_history.where(F.col("run_date") == F.lit(d).cast("date"))
-        if last is None:
-            current = run.limit(0)
-        else:
-            current = spark.read.schema(_wide_schema()).parquet(f"{target}/merged_through={last}")
-        merge_run(current, run).write.mode("overwrite").parquet(f"{target}/merged_through={d}")
-        last = d
-    if last is None:
-        return wide_history.limit(0).select(*WIDE_COLUMNS)
-    return spark.read.schema(_wide_schema()).parquet(f"{target}/merged_through={last}")
+    run = run.select(*WIDE_COLUMNS, current_part(parts))
+    touched = [r.part for r in run.select("part").distinct().collect()]  # at most ``parts`` numbers
+    current = (spark.read.schema(CURRENT).parquet(f"{target}/current").where(F.col("part").isin(touched))
+               if path_exists(spark, f"{target}/current") else run.limit(0))
+    replace_rows(merge_run(current, run).select("*", current_part(parts)), f"{target}/current", "part", f"{target}/copies")
+
 
+def merge_history_into_current(spark: SparkSession, wide_history: DataFrame, target: str,
+                               parts: int = CURRENT_PARTS) -> DataFrame:
+    """Merge the runs of ``wide_history`` that are newer than the current table at ``target``, oldest first.
 
-def _wide_schema():
-    from depadopt.schemas import WIDE
-    return WIDE
+    A merge that a stop interrupted is completed first, so a restart neither
+    loses nor repeats a run. The loop is over run dates, a handful of values
+    per year, not over data.
+    """
+    table = f"{target}/current"
+    finish_replacements(spark, CURRENT, table, "part", f"{target}/copies")
+    last = spark.read.schema(CURRENT).parquet(table).agg(F.max("run_date")).first()[0] if path_exists(spark, table) else None
+    runs = wide_history if last is None else wide_history.where(F.col("run_date") > F.lit(last))
+    for date, in runs.select("run_date").distinct().orderBy("run_date").collect():
+        merge_into_current(spark, wide_history.where(F.col("run_date") == F.lit(date)), target, parts)
+    if not path_exists(spark, table):
+        return wide_history.limit(0).select(*WIDE_COLUMNS)
+    return spark.read.schema(CURRENT).parquet(table).select(*WIDE_COLUMNS)
 
 
 # ---- trends and changes ---------------------------------------------------------------
@@ -215,20 +222,17 @@ def compact_history(history: DataFrame) -> DataFrame:
     return history.distinct()
 
 
-def compact_history_to(spark: SparkSession, history: DataFrame, target: str) -> DataFrame:
-    """Write the compacted history to ``target`` one run date at a time.
+def compact_stored_history(spark: SparkSession, path: str, schema: StructType, copies: str) -> None:
+    """Replace the runs stored at ``path`` that have repeated rows by their distinct rows, one ``run_date`` at a time.
 
-    The source is never modified, so a stop loses nothing; a restart skips
-    the run dates already committed under ``target``. Readers switch to
-    ``target`` once it holds every run.
+    Other runs keep their files. A replacement that a stop interrupted is
+    completed first, from its copy under ``copies``.
     """
-    done = set(existing_partitions(spark, target))
-    run_dates = [r[0].isoformat() for r in history.select("run_date").distinct().orderBy("run_date").collect()]
-    for d in run_dates:
-        if d in done:
-            continue
-        write_partitions(compact_history(history.where(F.col("run_date") == F.lit(d).cast("date"))), target)
-    return spark.read.parquet(target).select(*history.columns)
+    finish_replacements(spark, schema, path, "run_date", copies)
+    history = spark.read.schema(schema).parquet(path)
+    repeated = history.groupBy(*history.columns).agg(F.count("*").alias("copies")).where("copies > 1")
+    for date, in repeated.select("run_date").distinct().orderBy("run_date").collect():  # one value a stored run
+        replace_rows(compact_history(history.where(F.col("run_date") == F.lit(date))), path, "run_date", copies)
 
 
 def _close(a, b):
@@ -331,14 +335,20 @@ def history_rerun_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFra
     return history_rerun_conflicts(_long(spark, tables_dir))
 
 
+def _compacted(history: DataFrame, schema: StructType, target: str) -> DataFrame:
+    """Import ``history`` as a stored one, unless that is done, and compact it in place."""
+    spark = history.sparkSession
+    import_history(history, f"{target}/history")
+    compact_stored_history(spark, f"{target}/history", schema, f"{target}/copies")
+    return spark.read.schema(schema).parquet(f"{target}/history").select(*schema.names)
+
+
 def compact_long_history_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    target = target or work_dir(spark, "compact_long_history")
-    return compact_history_to(spark, _long(spark, tables_dir), target)
+    return _compacted(_long(spark, tables_dir), LONG, target or work_dir(spark, "compact_long_history"))
 
 
 def compact_wide_history_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    target = target or work_dir(spark, "compact_wide_history")
-    return compact_history_to(spark, _wide(spark, tables_dir), target)
+    return _compacted(_wide(spark, tables_dir), WIDE, target or work_dir(spark, "compact_wide_history"))
 
 
 def compare_model_name_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:

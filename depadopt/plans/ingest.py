@@ -10,7 +10,7 @@ from depadopt.functions.columns import utc_today
 from depadopt.plans.snapshots import DEFAULT_RUN_DATE, store_wide_snapshot, usage_of, wide_from_usage
 from depadopt.schemas import WIDE_COLUMNS
 from depadopt.sources.documents import read_sbom_documents
-from depadopt.sources.drops import append_new, loaded_drops, quarantined_drops, read_drops
+from depadopt.sources.drops import DELIVERY, append_new, delivered_documents, quarantined_drops, read_drops
 from depadopt.sources.history import read_wide_history
 from depadopt.storage import table_path, work_dir
 
@@ -18,11 +18,12 @@ from depadopt.storage import table_path, work_dir
 def ingest_drops(drops: DataFrame, documents_target: str, quarantine_target: str) -> DataFrame:
     """Quarantine invalid drops and append the loaded ones to the document table.
 
-    Both appends skip rows already stored, so rerunning after a stop neither
-    loses nor duplicates a drop. Returns the loaded document table.
+    Both appends skip what is already stored, so rerunning after a stop neither
+    loses nor duplicates a drop, and a line that is delivered again later stays
+    one document. Returns the loaded document table.
     """
-    append_new(quarantined_drops(drops), quarantine_target)
-    return append_new(loaded_drops(drops), documents_target)
+    append_new(quarantined_drops(drops), quarantine_target, ["drop_id"])
+    return append_new(delivered_documents(drops), documents_target, DELIVERY).select("drop_id", "sbom")
 
 
 def ingest_sbom_drops_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def ingest_sbom_drops_job(spark: SparkSession, tables_dir: str, target: str | No
 def quarantine_sbom_drops_job(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     target = target or work_dir(spark, "drop_quarantine")
     drops = read_drops(spark, table_path(tables_dir, "sbom_drops"))
-    return append_new(quarantined_drops(drops), target)
+    return append_new(quarantined_drops(drops), target, ["drop_id"])
 
 
 def refresh_adoption_with_drops_job(

@@ -87,6 +87,9 @@ WIDE = T.StructType([
     T.StructField("percentile_rank_version", D),
 ])
 
+# The newest wide row per package and version, split by a hash of both.
+CURRENT = T.StructType([*WIDE.fields, T.StructField("part", T.IntegerType())])
+
 REQUESTS = T.StructType([
     T.StructField("request_id", L),
     T.StructField("received_at", T.TimestampType()),

@@ -21,7 +21,11 @@ BOM = "﻿"
 #: Leaves are VARIANT, so that a wrongly typed one is seen instead of turned into text.
 PARSED = ("documentNamespace variant, packages array<struct<name:variant,versionInfo:variant>>, _malformed string")
 LIMITLESS = str(2**31 - 1)
-PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_malformed", "maxStringLen": LIMITLESS, "maxNumLen": LIMITLESS}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+          "maxStringLen": LIMITLESS, "maxNumLen": LIMITLESS, "maxNestingDepth": LIMITLESS}
+PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_malformed"} | STRICT
+#: What identifies a delivery: the same line of the same file with the same payload.
+DELIVERY = ["file_path", "line_no", "payload_sha256"]
 
 
 def read_drops(spark: SparkSession, path: str) -> DataFrame:
@@ -36,11 +40,25 @@ def _text(leaf: Column) -> Column:
     return F.try_variant_get(leaf, "$", "string")
 
 
+def _is_one_value(body: Column) -> Column:
+    """Whether ``body`` is exactly one well-formed JSON value.
+
+    The value is followed by its own checksum in an array. Only if both are
+    read back as two elements did the value end where the text does. Elements
+    read as text may be nested 1,000 deep; deeper objects are recognised by
+    reading elements as objects, whose unknown fields are skipped.
+    """
+    digest = F.sha2(body, 256)
+    texts = F.from_json(F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]')), "array<string>", STRICT)
+    objects = F.from_json(F.concat(F.lit("["), body, F.lit(',{"checksum of the value":"'), digest, F.lit('"}]')),
+                          "array<struct<`checksum of the value`:string>>", STRICT)
+    return F.when(F.coalesce((F.size(texts) == 2) & (texts[1] == digest), F.lit(False)), True).otherwise(
+        F.coalesce((F.size(objects) == 2) & (objects[1]["checksum of the value"] == digest), F.lit(False)))
+
+
 def _examine(payload: Column, parsed: Column, body: Column) -> Column:
     """Reason and document of a parsed payload, as one struct."""
-    # Text after the value would go unnoticed in the parse. The length function limits digits, so long runs are cut.
-    short = F.regexp_replace(body, "([0-9]{10})[0-9]{90,}", "$1")
-    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), short, F.lit(',"end"]'))) == 2, F.lit(False))
+    one_value = _is_one_value(body)
     packages_ok = F.coalesce(F.forall(parsed["packages"], lambda e: e.isNull() | (
         _leaf_ok(e["name"]) & _leaf_ok(e["versionInfo"]))), F.lit(True))
     reason = (F.when(payload.isNull() | (payload == ""), F.lit("empty"))
@@ -72,8 +90,8 @@ def quarantined_drops(drops: DataFrame) -> DataFrame:
             .select("drop_id", "file_path", "line_no", "reason"))
 
 
-def loaded_drops(drops: DataFrame) -> DataFrame:
-    """One document per delivered valid drop.
+def delivered_documents(drops: DataFrame) -> DataFrame:
+    """One document per delivered valid drop, with the ``DELIVERY`` key.
 
     Drops equal in file, line and payload are one delivery, loaded under the
     drop received first (ties: the smaller drop_id). The winner per delivery
@@ -81,15 +99,19 @@ def loaded_drops(drops: DataFrame) -> DataFrame:
     redelivered very often never lands in one task as a whole.
     """
     valid = (classify_drops(drops).where(F.col("reason").isNull())
-             .select("file_path", "line_no", F.sha2("payload", 256).alias("payload_sha256"), "received_at", "drop_id", "sbom"))
-    first = (valid.groupBy("file_path", "line_no", "payload_sha256")
-             .agg(F.min_by("sbom", F.struct("received_at", "drop_id")).alias("sbom"),
-                  F.min(F.struct("received_at", "drop_id")).alias("_first")))
-    return first.select(F.col("_first.drop_id").alias("drop_id"), "sbom")
+             .select("file_path", "line_no", F.sha2("payload", 256).alias("payload_sha256"),
+                     F.struct("received_at", "drop_id").alias("arrival"), "sbom"))
+    return (valid.groupBy(*DELIVERY).agg(F.min("arrival").alias("first"), F.min_by("sbom", "arrival").alias("sbom"))
+            .select(*DELIVERY, F.col("first.drop_id").alias("drop_id"), "sbom"))
+
+
+def loaded_drops(drops: DataFrame) -> DataFrame:
+    """(drop_id, sbom) of every delivered valid drop."""
+    return delivered_documents(drops).select("drop_id", "sbom")
 
 
-def append_new(df: DataFrame, target: str, key: str = "drop_id") -> DataFrame:
-    """Append the rows of ``df`` whose ``key`` is not yet in the table at ``target``.
+def append_new(df: DataFrame, target: str, keys: list[str]) -> DataFrame:
+    """Append the rows of ``df`` whose ``keys`` are not yet in the table at ``target``.
 
     The anti join against what is already stored makes a rerun after a stop
     load every row exactly once; each append commits as a whole.
@@ -97,7 +119,6 @@ def append_new(df: DataFrame, target: str, key: str = "drop_id") -> DataFrame:
     spark = df.sparkSession
     fresh = df
     if path_exists(spark, target):
-        stored = spark.read.schema(df.schema).parquet(target).select(key)
-        fresh = df.join(stored, key, "left_anti")
+        fresh = df.join(spark.read.schema(df.schema).parquet(target).select(*keys), keys, "left_anti")
     fresh.write.mode("append").parquet(target)
     return spark.read.schema(df.schema).parquet(target)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from depadopt.schemas import LONG, WIDE
-from depadopt.storage import shared_dir
+from depadopt.storage import existing_partitions, is_finished, mark_finished, shared_dir
 
 
 def read_long_history(spark: SparkSession, path: str) -> DataFrame:
@@ -30,6 +33,41 @@ def write_partitions(df: DataFrame, target: str, column: str = "run_date") -> No
        .parquet(target))
 
 
+def replace_rows(df: DataFrame, target: str, column: str | None, copies: str) -> None:
+    """Replace the ``column`` partitions present in ``df``, or the whole table without one; a stop loses nothing.
+
+    Spark deletes the old files before it moves the new ones into place. So
+    the rows are first written to a folder of their own under ``copies``, from
+    which ``finish_replacements`` completes what a stop interrupts. ``df`` may
+    read the table that it replaces. There must be one writer at a time.
+    """
+    copy = f"{copies}/copy={uuid.uuid4().hex}"
+    df.write.parquet(f"{copy}/rows")
+    _replace_from(df.sparkSession, copy, df.schema, target, column)
+    path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(copy)  # made above
+    path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def _replace_from(spark: SparkSession, copy: str, schema: StructType, target: str, column: str | None) -> None:
+    rows = spark.read.schema(schema).parquet(f"{copy}/rows")
+    write_partitions(rows, target, column) if column else write_table(rows, target)
+    mark_finished(spark, f"{copy}/replaced")
+
+
+def finish_replacements(spark: SparkSession, schema: StructType, target: str, column: str | None, copies: str) -> None:
+    """Complete the replacements that an earlier run began: those whose copy is whole but not yet in place."""
+    for name in existing_partitions(spark, copies, "copy"):
+        copy = f"{copies}/copy={name}"
+        if is_finished(spark, f"{copy}/rows") and not is_finished(spark, f"{copy}/replaced"):
+            _replace_from(spark, copy, schema, target, column)
+
+
+def import_history(history: DataFrame, target: str) -> None:
+    """Copy a history into ``run_date`` partitions at ``target``, unless an earlier import has finished."""
+    if not is_finished(history.sparkSession, target):
+        write_partitions(history, target)
+
+
 def write_snapshot(df: DataFrame, target: str, order_by: list | None = None,
                    known_nonempty: bool = False) -> DataFrame:
     """Store one or more runs of a model as ``run_date`` partitions of a history.

@@ -74,6 +74,16 @@ def path_exists(spark: SparkSession, target: str) -> bool:
     return bool(path.getFileSystem(conf).exists(path))
 
 
+def is_finished(spark: SparkSession, target: str) -> bool:
+    """Whether a write to ``target`` has completed."""
+    return path_exists(spark, f"{target}/_SUCCESS")
+
+
+def mark_finished(spark: SparkSession, target: str) -> None:
+    """Leave an empty, finished table at ``target`` as a record that a step is done."""
+    spark.range(0).write.mode("overwrite").parquet(target)
+
+
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch: the folder itself, or a glob matching one file.
 

@@ -13,12 +13,10 @@ from depadopt.plans.lookups import answer_id_requests
 from depadopt.plans.snapshots import DEFAULT_RUN_DATE, name_ranking_from_usage, usage_of, wide_from_usage
 from depadopt.schemas import DROPS, EDGES, LOADED_DROP, REQUESTS, WIDE_COLUMNS
 from depadopt.sources.documents import read_sbom_documents
-from depadopt.sources.drops import classify_drops, quarantined_drops
+from depadopt.sources.drops import DELIVERY, classify_drops, delivered_documents, quarantined_drops
 from depadopt.sources.history import read_long_history, read_wide_history, write_partitions, write_snapshot, write_table
 from depadopt.storage import path_exists, stream_path, table_path, work_dir
 
-DELIVERY = ["file_path", "line_no", "payload_sha256"]
-
 
 def read_drop_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(DROPS)
@@ -55,16 +53,6 @@ def _stored_before(spark: SparkSession, target: str, schema: T.StructType, batch
     return _stored(spark, target, schema).where(F.col("batch_id") < batch_id)
 
 
-def _delivered_documents(batch: DataFrame) -> DataFrame:
-    """The valid drops of one micro-batch, one per delivery, with the delivery key."""
-    valid = classify_drops(batch).where(F.col("reason").isNull())
-    keyed = valid.select("file_path", "line_no", F.sha2("payload", 256).alias("payload_sha256"),
-                         F.struct("received_at", "drop_id").alias("drop_id_by_arrival"), "sbom")
-    first = (keyed.groupBy(*DELIVERY)
-             .agg(F.min("drop_id_by_arrival").alias("_first"), F.min_by("sbom", "drop_id_by_arrival").alias("sbom")))
-    return first.select(*DELIVERY, F.col("_first.drop_id").alias("drop_id"), "sbom")
-
-
 def ingest_batch(documents_target: str, quarantine_target: str):
     """foreachBatch body: quarantine invalid drops, load each delivery once.
 
@@ -75,7 +63,7 @@ def ingest_batch(documents_target: str, quarantine_target: str):
         spark = batch.sparkSession
         write_partitions(quarantined_drops(batch).withColumn("batch_id", F.lit(batch_id)),
                          quarantine_target, "batch_id")
-        fresh = _delivered_documents(batch)
+        fresh = delivered_documents(batch)
         earlier = _stored_before(spark, documents_target, fresh.schema, batch_id)
         if earlier is not None:
             fresh = fresh.join(earlier.select(*DELIVERY), DELIVERY, "left_anti")

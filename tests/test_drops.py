@@ -4,6 +4,9 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
+from depadopt.plans.ingest import ingest_drops
 from depadopt.sources.drops import append_new, loaded_drops, quarantined_drops, read_drops
 from depadopt.schemas import DROPS
 
@@ -52,6 +55,9 @@ PAYLOADS = [
     '{"documentNamespace":"ns10","documentNamespace":"ns10","packages":[]}',
     '{"documentNamespace":"ns11","packages":[],"extra":' + "7" * 1200 + "}",
     '{ "documentNamespace" : "caf\\u00e9" , "packages" : [ ] }',
+    '{"documentNamespace":"ns12"},{"documentNamespace":"ns13"}]', '{"documentNamespace":"ns14"}]', "{'documentNamespace':'ns15'}",
+    '{"documentNamespace":"ns16","extra":"a\tb"}', '{"documentNamespace":"ns17","extra":01}',
+    '{"documentNamespace":"ns18","extra":' + "[" * 1500 + "]" * 1500 + "}",
 ]
 
 
@@ -72,7 +78,7 @@ def test_reasons_match_python(spark):
 
 def test_loaded_once_with_exact_fields(spark):
     loaded = {r.drop_id: r.sbom for r in loaded_drops(_frame(spark, PAYLOADS)).collect()}
-    assert 1000 not in loaded and set(loaded) == {1, 2, 3, 14, 20, 21, 22}
+    assert 1000 not in loaded and set(loaded) == {1, 2, 3, 14, 20, 21, 22, 28}
     assert [None if p is None else (p.name, p.versionInfo) for p in loaded[1].packages] == [("a", "1"), None]
     assert loaded[3].packages[0].versionInfo is None
     assert loaded[14].documentNamespace is None and loaded[14].packages is None
@@ -108,5 +114,14 @@ def test_loading_resumes_after_a_stop_in_the_first_write(spark, tmp_path):
     target = tmp_path / "documents"
     (target / "_temporary").mkdir(parents=True)  # what an unfinished write leaves
     drops = loaded_drops(_frame(spark, PAYLOADS))
-    once = append_new(drops, str(target)).count()
-    assert once == drops.count() and append_new(drops, str(target)).count() == once
+    once = append_new(drops, str(target), ["drop_id"]).count()
+    assert once == drops.count() and append_new(drops, str(target), ["drop_id"]).count() == once
+
+
+def test_redelivery_in_a_later_table_is_not_loaded_again(spark, tmp_path):
+    first = _frame(spark, PAYLOADS, repeat_first=False)
+    later = first.withColumn("drop_id", F.col("drop_id") + 5000).withColumn("received_at", F.col("received_at") + F.expr("interval 40 days"))
+    more = _frame(spark, ['{"documentNamespace":"new"}'], repeat_first=False).withColumn("drop_id", F.lit(9000).cast("long"))
+    targets = [str(tmp_path / "documents"), str(tmp_path / "quarantine")]
+    once = {r.drop_id for r in ingest_drops(first, *targets).collect()}
+    assert {r.drop_id for r in ingest_drops(later.union(more), *targets).collect()} == once | {9000}

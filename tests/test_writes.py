@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from depadopt.plans.backfill import backfill_long, write_missing_months
-from depadopt.plans.history_reports import compact_history_to, merge_history_into_current
+from depadopt.plans.history_reports import compact_stored_history, current_wide_metrics, merge_history_into_current
 from depadopt.plans.snapshots import adoption_long, adoption_wide, store_long_snapshot
-from depadopt.sources.history import read_long_history
+from depadopt.schemas import WIDE
+from depadopt.sources import history as history_source
+from depadopt.sources.history import import_history, read_long_history, read_wide_history
 from depadopt.storage import existing_partitions
 from tests.helpers import docs_frame, edges_docs, rows
 from tests.test_models import CORE
@@ -65,26 +67,59 @@ def test_backfill_equals_monthly_recompute_and_restarts(spark, tmp_path):
     assert read_long_history(spark, target).count() == filled.count()
 
 
-def test_compaction_and_merge_are_restartable(spark, tmp_path):
-    core = docs_frame(spark, CORE)
-    one = adoption_wide(core, dt.date(2024, 1, 1))
-    two = adoption_wide(edges_docs(spark, [("p1", "a", "1")]), dt.date(2024, 1, 2))
-    history = one.unionByName(one).unionByName(two).cache()
-    compacted = compact_history_to(spark, history, str(tmp_path / "compact"))
-    again = compact_history_to(spark, history, str(tmp_path / "compact"))
-    assert rows(compacted) == rows(again) == rows(history.distinct())
-    merged = merge_history_into_current(spark, history, str(tmp_path / "current"))
-    remerged = merge_history_into_current(spark, history, str(tmp_path / "current"))
-    assert rows(merged) == rows(remerged)
-    assert merged.where(F.col("dependency_name") == "a").where(F.col("dependency_version") == "1") \
-                 .first().run_date == dt.date(2024, 1, 2)
-    assert merged.count() == history.select("dependency_name", "dependency_version").distinct().count()
-
-
-def test_merge_ignores_an_unfinished_state(spark, tmp_path):
-    runs = adoption_wide(docs_frame(spark, CORE), "2025-01-31").unionByName(
-        adoption_wide(docs_frame(spark, CORE[:1]), "2025-02-28"))
-    want = rows(merge_history_into_current(spark, runs, str(tmp_path / "whole")))
-    merge_history_into_current(spark, runs.where("run_date = '2025-01-31'"), str(tmp_path / "stopped"))
-    (tmp_path / "stopped" / "merged_through=2025-02-28").mkdir()  # what an unfinished write leaves
-    assert rows(merge_history_into_current(spark, runs, str(tmp_path / "stopped"))) == want
+def _two_runs(spark):
+    return (adoption_wide(docs_frame(spark, CORE), dt.date(2024, 1, 1)),
+            adoption_wide(edges_docs(spark, [("p1", "a", "1")]), dt.date(2024, 1, 2)))
+
+
+def _files(folder):
+    return {str(f) for f in folder.rglob("*.parquet")}
+
+
+def test_compaction_shrinks_the_stored_history_itself(spark, tmp_path):
+    one, two = _two_runs(spark)
+    target, copies = str(tmp_path / "history"), str(tmp_path / "copies")
+    import_history(one.unionByName(one).unionByName(two), target)
+    untouched = _files(tmp_path / "history" / "run_date=2024-01-02")
+    compact_stored_history(spark, target, WIDE, copies)
+    assert rows(read_wide_history(spark, target), WIDE.names) == rows(one.unionByName(two))
+    assert _files(tmp_path / "history" / "run_date=2024-01-02") == untouched and not _files(tmp_path / "copies")
+    # A row added to a date that was compacted before stays.
+    two.withColumn("run_date", F.lit("2024-01-01").cast("date")).write.mode("append").partitionBy("run_date").parquet(target)
+    compact_stored_history(spark, target, WIDE, copies)
+    assert read_wide_history(spark, target).where("run_date = '2024-01-01'").count() == one.count() + 1
+
+
+def _stop_before_replacing(monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(history_source, "write_partitions", stop)
+
+
+def test_stopped_replacement_is_completed_from_its_copy(spark, tmp_path, monkeypatch):
+    one, two = _two_runs(spark)
+    target, copies = str(tmp_path / "history"), str(tmp_path / "copies")
+    import_history(one.unionByName(one).unionByName(two), target)
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        _stop_before_replacing(m)
+        compact_stored_history(spark, target, WIDE, copies)
+    # The worst moment: the old files are gone, the new ones not yet in place.
+    (tmp_path / "history" / "run_date=2024-01-01").rename(tmp_path / "gone")
+    compact_stored_history(spark, target, WIDE, copies)
+    assert rows(read_wide_history(spark, target), WIDE.names) == rows(one.unionByName(two))
+
+
+def test_merge_rewrites_only_the_parts_of_the_run(spark, tmp_path, monkeypatch):
+    one, two = _two_runs(spark)
+    target = str(tmp_path)
+    merge_history_into_current(spark, one, target)
+    before = _files(tmp_path / "current")
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        _stop_before_replacing(m)
+        merge_history_into_current(spark, one.unionByName(two), target)
+    merged = merge_history_into_current(spark, one.unionByName(two), target)
+    assert rows(merged) == rows(current_wide_metrics(one.unionByName(two)))
+    assert len(before - _files(tmp_path / "current")) == 1 and len(before) > 1
+    after = _files(tmp_path)
+    assert rows(merge_history_into_current(spark, one.unionByName(two), target)) == rows(merged) and _files(tmp_path) == after
