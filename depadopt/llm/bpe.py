@@ -212,28 +212,42 @@ def encoder_for(definition: str) -> TrieEncoder:
     return _encoders[definition]
 
 
-def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def _encode_texts(encoder: TrieEncoder, texts: pa.Array) -> pa.Array:
+    rows = []
+    gc.disable()  # tries and tables of words are many small objects without cycles
+    try:
+        for start, stop, _, _ in text_blocks(texts, TEXT_BLOCK):
+            for ids in encoder.encode([t or "" for t in texts[start:stop].to_pylist()]):
+                rows.append((ids.count(" ") + 1 if ids else 0, hashlib.sha256(ids.encode()).hexdigest(),
+                             hashlib.sha256(encoder.decode(ids).encode()).hexdigest()))
+    finally:
+        gc.enable()
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    return pa.StructArray.from_arrays(
+        [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.string()))], names)
+
+
+def encode_documents(docs: DataFrame, tokenizer_file: str, keep_words: bool = True) -> DataFrame:
     """``docs`` with n_tokens, ids_sha256 and decoded_sha256 of every whole ``text``.
 
     The checksums are those of the ids as decimals and of the decoded text
     (the tokens), each joined by single spaces. NULL and empty texts have no
     tokens. Columns of these names are replaced; repeated rows are encoded alike.
+    Worker processes remember the words they know from task to task. Without
+    ``keep_words`` they forget them after each task, which takes longer but
+    leaves the memory to whatever runs next.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    def encoded(texts: pa.Array) -> pa.Array:
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_for(definition.value)
-        rows = []
-        gc.disable()  # tries and tables of words are many small objects without cycles
-        for start, stop, _, _ in text_blocks(texts, TEXT_BLOCK):
-            for ids in encoder.encode([t or "" for t in texts[start:stop].to_pylist()]):
-                rows.append((ids.count(" ") + 1 if ids else 0, hashlib.sha256(ids.encode()).hexdigest(),
-                             hashlib.sha256(encoder.decode(ids).encode()).hexdigest()))
-        gc.enable()
-        names = ["n_tokens", "ids_sha256", "decoded_sha256"]
-        return pa.StructArray.from_arrays(
-            [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.int64(), pa.string(), pa.string()))], names)
+        try:
+            for texts in batches:
+                yield _encode_texts(encoder, texts)
+        finally:
+            if not keep_words:
+                _encoders.clear()
 
     new = ["n_tokens", "ids_sha256", "decoded_sha256"]
     return (docs.select(*[c for c in docs.columns if c not in new], F.arrow_udf(encoded, ENCODED)("text").alias("_encoded"))

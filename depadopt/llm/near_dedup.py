@@ -3,8 +3,8 @@
 1. Every text becomes the set of its distinct runs of five words. Texts with
    equal sets form a class, a node from here on, represented by its first document.
 2. Classes whose signatures agree in a whole band share a bucket. In each
-   bucket all members are compared with one hub, which is linear in the
-   bucket. Where the verified links leave several components in a bucket, an
+   bucket all members are compared with one hub after another, which is linear
+   in the bucket. Where the verified links leave several components in a bucket, an
    exact filter on the rarest shingles finds the pairs across components that
    can still be similar, so no link is lost and no group is paired with itself.
 3. A candidate's signatures are compared batch by batch. After each batch the
@@ -31,6 +31,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
 BATCH = 20
 MISS = 1e-6
+ROUNDS = 8
 BROADCAST_IDS = 2_000_000
 
 _SEEDS = np.random.Generator(np.random.PCG64(99)).integers(1, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64)
@@ -177,6 +178,41 @@ def pairs_across_components(placed: DataFrame, sets: DataFrame, percent: int) ->
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def links_in_buckets(docs: DataFrame, classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links between classes that share a band, and (band, key, node, component) of all that do.
+
+    In every round each bucket compares its members with one hub. What differs
+    least from the rest of a group shares the most bands with it, so it comes
+    first and links the most texts; later hubs are among those not linked yet.
+    A round is linear in the buckets, and rounds end with the first that finds
+    no link. What ``ROUNDS`` of them leave open is decided by
+    ``pairs_across_components``.
+    """
+    rows = classes.select("node", F.posexplode("bands").alias("band", "key"))
+    bucket = ["band", "key"]
+    members = rows.join(rows.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1"), bucket)
+    members = stored(members.join(members.groupBy("node").agg(F.sum("n").alias("weight")), "node").drop("n"), "buckets")
+    placed = members.withColumn("component", F.col("node"))
+    left, links = placed, None
+    for _ in range(ROUNDS):
+        hubs = stored(left.groupBy(*bucket).agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
+                      .join(placed.select(*bucket, F.col("node").alias("hub"), F.col("component").alias("hub_component")), [*bucket, "hub"]),
+                      "hubs")
+        stars = placed.join(hubs, bucket).where("component <> hub_component").select(
+            F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
+        likely = likely_pairs(stars, classes, percent)
+        sets = sets_of(docs, classes, likely.select(F.col("a").alias("node")).union(likely.select("b")))
+        fresh = stored(verified_links(likely, sets, percent), "verified")
+        links = fresh if links is None else links.union(fresh)
+        if fresh.isEmpty():
+            break
+        found = connected_components(links)
+        placed = stored(members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
+        done = placed.join(hubs.select(*bucket, F.col("hub").alias("node")), [*bucket, "node"]).select(*bucket, "component")
+        left = left.drop("component").join(placed, [*bucket, "node", "weight"]).join(done, [*bucket, "component"], "left_anti")
+    return links, placed.drop("weight")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """(doc_id, text_hash, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -198,17 +234,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                      .agg(F.min(F.struct(*order, "bands", "signature")).alias("m"))
                      .select(*key, "m.*").drop("unnamed").withColumn("node", F.monotonically_increasing_id()), "classes")
 
-    rows = classes.select("node", F.posexplode("bands").alias("band", "key"))
-    hubs = rows.groupBy("band", "key").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = stored(rows.join(hubs.drop("n"), ["band", "key"]), "buckets")
-    stars = members.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    likely = likely_pairs(stars, classes, percent)
-    links = stored(verified_links(
-        likely, sets_of(docs, classes, likely.select(F.col("a").alias("node")).union(likely.select("b"))), percent), "verified")
-
+    links, placed = links_in_buckets(docs, classes, percent)
     found = connected_components(links)
-    placed = (members.select("band", "key", "node").join(found, "node", "left")
-              .select("band", "key", "node", F.coalesce("component", "node").alias("component")))
     bucket = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = stored(placed.join(bucket.where("low < high"), ["band", "key"]).select("node", "component").distinct(), "placed")
     sets = sets_of(docs, classes, placed.select("node"))

@@ -33,18 +33,21 @@ WHITE_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 #: Bytes that separate words when punctuation does too: all ASCII but letters and digits.
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
-_powers = np.ones((2, 1), dtype=np.uint64)
+#: Powers of BASE and of its inverse: of the first STEP exponents, and of multiples of STEP. Products give all others.
+STEP = 1 << 16
 
 
-def _powers_to(n: int) -> np.ndarray:
-    """Powers 0 to n of BASE and of its inverse."""
-    global _powers
-    if _powers.shape[1] <= n:
-        grown = np.empty((2, max(n + 1, BLOCK_BYTES * 2)), dtype=np.uint64)
-        grown[:, 0] = 1
-        grown[0, 1:], grown[1, 1:] = BASE, INVERSE
-        _powers = np.multiply.accumulate(grown, axis=1)
-    return _powers
+def _power_table(base: int, n: int) -> np.ndarray:
+    table = np.full(n, base, dtype=np.uint64)
+    table[0] = 1
+    return np.multiply.accumulate(table)
+
+
+_SMALL = [_power_table(b, STEP) for b in (BASE, INVERSE)]
+
+
+def _large_powers(inverse: bool, length: int) -> np.ndarray:
+    return _power_table(pow((BASE, INVERSE)[inverse], STEP, 1 << 64), length // STEP + 1)
 
 
 def mix(codes: np.ndarray) -> np.ndarray:
@@ -68,7 +71,8 @@ class Words:
 
     def range_codes(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         """Codes of arbitrary byte ranges."""
-        return mix((self._sums[stop] - self._sums[start]) * _powers_to(len(self._sums))[1][start])
+        shift = _SMALL[1][start % STEP] * _large_powers(True, len(self._sums))[start // STEP]
+        return mix((self._sums[stop] - self._sums[start]) * shift)
 
 
 def words_of(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHITE_SPACE) -> Words:
@@ -82,7 +86,10 @@ def words_of(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = WHI
     begins[touching] = ends[touching] = True
     start, stop = np.flatnonzero(begins), np.flatnonzero(ends)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(BYTE_CODES[data] * _powers_to(len(data))[0][:len(data)], out=sums[1:])
+    for power, at in zip(_large_powers(False, len(data)), range(0, len(data), STEP)):
+        part = data[at:at + STEP]
+        np.multiply(BYTE_CODES[part], _SMALL[0][:len(part)] * power, out=sums[at + 1:at + 1 + len(part)])
+    np.cumsum(sums, out=sums)
     words = Words(start, stop, start, np.searchsorted(start, offsets), sums)
     words.code = words.range_codes(start, stop)
     return words
