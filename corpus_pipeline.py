@@ -58,7 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token counts and checksums of the remaining documents, for a public tokenizer."""
-    encoded = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoded = encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep_words=False)
     return encoded.select("doc_id", "lang", "source", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
