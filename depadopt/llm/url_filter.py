@@ -3,7 +3,7 @@
 One model is fitted to the URLs that rules allow and one to those they block.
 Both are variable-order Markov models: a character's chance given the longest
 known context, smoothed by the chances given shorter ones. Contexts are as long
-as the URLs repeat them, so what the models know grows with the input. A URL is blocked
+as those URLs repeat them, so what the models know grows with the input. A URL is blocked
 when its log-likelihood under the blocked model exceeds that under the allowed
 one by more than a calibrated amount per character.
 
@@ -37,6 +37,8 @@ RULES = (
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Share of the rule-labelled URLs on the wrong side of the level, if the two kinds were evenly spread.
 TAIL = 0.01
+#: Most URLs that rules decide which are scored as well, to set the level. The models learn from all of them.
+CALIBRATION = 20_000
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -83,22 +85,22 @@ def places(urls: DataFrame) -> DataFrame:
     return urls.select("id", "block", "allow", F.explode(found).alias("p")).select("id", "block", "allow", "p.*")
 
 
-def score_urls(urls: DataFrame) -> DataFrame:
-    """(id, ratio) of ``urls`` (id, url, block, allow): mean log ratio of the two models' chances per character.
+def score_urls(urls: DataFrame, learnt: DataFrame) -> DataFrame:
+    """``urls`` (id, url, block, allow) with ``ratio``: mean log ratio of the two models' chances per character.
 
-    Each context mixes the observed share of the character with its chance in
+    The models count the characters of the URLs in ``learnt``, of the same
+    columns. Each context mixes the observed share of the character with its chance in
     the shorter context, which weighs as much as one observation per distinct
     character seen in the context. A URL's own occurrence at a place is left
     out there, so labelled URLs are scored like new ones.
     """
     kinds = ("block", "allow")
-    grams = stored(places(urls).groupBy("context", "next").agg(
-        *[F.sum(v).alias(f"c_{v}") for v in kinds], F.count("*").alias("seen")), "url-grams")
+    grams = stored(places(learnt).groupBy("context", "next").agg(*[F.sum(v).alias(f"c_{v}") for v in kinds]), "url-grams")
     alphabet = max(1, grams.where("context = 0").count())
     # A context that occurs only once says nothing about its only place.
-    totals = grams.groupBy("context").agg(F.sum("seen").alias("seen"), *[f(v) for v in kinds for f in (
+    totals = grams.groupBy("context").agg(*[f(v) for v in kinds for f in (
         lambda v: F.sum(f"c_{v}").alias(f"n_{v}"), lambda v: F.count_if(F.col(f"c_{v}") > 0).alias(f"k_{v}"))])
-    known = grams.drop("seen").join(totals.where("seen > 1 and n_block + n_allow > 0").drop("seen"), "context")
+    known = grams.join(totals.where("n_block + n_allow > 1"), "context")
 
     def mixed(v: str) -> list[Column]:
         """Share of the character, and weight of its chance in the shorter context."""
@@ -122,27 +124,31 @@ def filter_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, tail: floa
 
     URLs that no rule fits are blocked when their mean log ratio per character
     exceeds a level halfway between the highest of the allowed URLs and the
-    lowest of the blocked ones, ``tail`` of either left aside. Without both allowed and blocked examples, and for
-    NULL or empty URLs, the verdict is ``allow``. Columns of the same names
-    are replaced. Counts cover all rows, repeated ones each time.
+    lowest of the blocked ones, ``tail`` of either left aside. At most
+    ``CALIBRATION`` of those are scored. Without both allowed and blocked
+    examples, and for NULL or empty URLs, the verdict is ``allow``. ``ratio``
+    is NULL where a rule decides. Columns of the same names are replaced.
+    Counts cover all rows, repeated ones each time.
     """
-    new = ["host", "path", "rule", "ratio", "verdict", "_r"]
+    new = ["host", "path", "rule", "ratio", "verdict"]
     host, path = url_parts(F.col("url"))
     base = pages.select(*[c for c in pages.columns if c not in new], host.alias("host"), path.alias("path"))
-    base = base.withColumn("_r", apply_rules(rules))
-    # A URL becomes hundreds of rows, so the few bytes of all URLs are spread over many tasks.
-    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ruling = apply_rules(rules)
     urls = stored(base.where("url <> ''").groupBy("url").agg(*[
-        F.count_if(F.col("_r.verdict") == v).alias(v) for v in ("block", "allow")]).repartition(tasks, "url")
+        F.count_if(ruling["verdict"] == v).alias(v) for v in ("block", "allow")])
         .withColumn("id", F.monotonically_increasing_id()), "urls")
-    scored = stored(score_urls(urls), "url-scores")
-    high, low = scored.agg(F.percentile("ratio", F.lit(1 - tail), F.col("allow")),
+    # A URL becomes hundreds of rows, so the few bytes of all URLs are dealt over many tasks.
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ruled = urls.where("block + allow > 0")
+    sample = ruled.orderBy(F.xxhash64("url"), "id").limit(CALIBRATION)
+    scored = stored(score_urls(urls.where("block + allow = 0").union(sample).repartition(tasks), ruled.repartition(tasks)), "url-scores")
+    high, low = scored.where("block + allow > 0").agg(F.percentile("ratio", F.lit(1 - tail), F.col("allow")),
                            F.percentile("ratio", F.lit(tail), F.col("block"))).first()
     method = F.lit("allow") if high is None or low is None else (
         F.when(F.col("ratio") > (high + low) / 2, "block").otherwise("allow"))
-    return (base.join(scored.select("url", "ratio"), "url", "left")
-            .select(*[c for c in pages.columns if c not in new], "host", "path", F.col("_r.rule").alias("rule"), "ratio",
-                    F.coalesce("_r.verdict", method).alias("verdict")))
+    return (base.join(scored.where("block + allow = 0").select("url", "ratio"), "url", "left")
+            .select(*[c for c in pages.columns if c not in new], "host", "path", ruling["rule"].alias("rule"), "ratio",
+                    F.coalesce(ruling["verdict"], method).alias("verdict")))
 
 
 def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
