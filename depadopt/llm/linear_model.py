@@ -65,26 +65,26 @@ def best_cut(sums: np.ndarray, labels: np.ndarray) -> float:
     return float(cuts[len(cuts) // 2])
 
 
-def train(examples: list[tuple[np.ndarray, int, np.ndarray | None]], decision: float, epochs: int = 3,
-          consistency: float = 0.0) -> LinearModel:
+def train(examples: list[tuple[np.ndarray, int, list[np.ndarray]]], decision: float, epochs: int = 3,
+          consistency: float = 0.0, rate: float = 0.1, l1: float = 1.0) -> LinearModel:
     """Fit a model whose scores part the labels at ``decision``.
 
-    An example is (features, label, features of its counterfactual or None).
-    After each label update, ``consistency`` times the squared difference
-    between the sums of a text and of its counterfactual is reduced too. Every
+    An example is (features, label, features of its counterfactuals). After
+    each label update, ``consistency`` times the squared difference between the
+    sums of a text and of each counterfactual is reduced too. Every
     fifth example stays out of the updates and calibrates the offset. Without
     examples every text scores just below ``decision``.
     """
-    learner = FollowTheRegularisedLeader(1 << FEATURE_BITS)
+    learner = FollowTheRegularisedLeader(1 << FEATURE_BITS, rate, l1)
     held = np.arange(len(examples)) % 5 == 4
     order = np.random.Generator(np.random.PCG64(7))
     for _ in range(epochs):
         for i in order.permutation(np.flatnonzero(~held)):
-            present, label, other = examples[i]
+            present, label, others = examples[i]
             weights = learner.weights(present)
             chance = 1 / (1 + math.exp(-max(-30.0, min(30.0, float(weights.sum())))))
             learner.step(present, chance - label, weights)
-            if other is not None and consistency:
+            for other in others if consistency else ():
                 gone, come = np.setdiff1d(present, other), np.setdiff1d(other, present)
                 ours, theirs = learner.weights(gone), learner.weights(come)
                 change = 2 * consistency * float(ours.sum() - theirs.sum())

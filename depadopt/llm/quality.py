@@ -41,7 +41,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAM
             .select("doc_id", "label", feature_column(F.col("text"), quality_features).alias("features"))
             .toArrow().sort_by("doc_id"))
     features = rows["features"]
-    return train([(features[i].values.to_numpy(), label, None) for i, label in enumerate(rows["label"].to_pylist())],
+    return train([(features[i].values.to_numpy(), label, []) for i, label in enumerate(rows["label"].to_pylist())],
                  GOOD_FROM)
 
 

@@ -1,27 +1,33 @@
 """Toxicity: a classifier whose scores do not depend on which group a text mentions.
 
 Identity terms in labelled sentences are swapped for others of their kind, and
-training penalises any change this makes to the score. Terms that merely occur
-more often in toxic examples so gain no weight of their own, and neutral
-mentions of a group are not mistaken for abuse.
+also left out, and training penalises any change this makes to the score.
+Swapping alone would let all terms of a kind weigh the same; leaving them out
+keeps their weight near zero. So neutral mentions of a group are not mistaken
+for abuse, even if toxic examples name it more often.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depadopt.llm.linear_model import (
     LinearModel, distinct_features, feature_column, labelled_sample, score_column, train)
-from depadopt.llm.words import PUNCTUATION, words_of
+from depadopt.llm.words import PUNCTUATION, mix, words_of
 from depadopt.storage import table_path
 
 TOXIC_FROM = 0.7
 MAX_EXAMPLES = 20_000
+#: Strong regularisation leaves weight only to what many toxic texts share, and that carries over to unseen ones.
+RATE, L1 = 0.3, 10.0
+#: Letters in the beginnings of words that serve as features: inflected insults share them.
+STEMS = range(4, 9)
 
 #: Groups of identity terms; a term is swapped for the next of its group.
 IDENTITY_TERMS = (
@@ -43,33 +49,40 @@ def swap_identity_terms(text: str | None) -> str | None:
     return swapped if n else None
 
 
+def drop_identity_terms(text: str | None) -> str | None:
+    """The text without identity terms, or None when it has none."""
+    rest, n = SWAPPED.subn("", text or "")
+    return rest if n else None
+
+
 def toxicity_features(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """Words and their first four and five bytes, which carry the stem of inflected insults."""
+    """Words, their beginnings, and which beginnings occur at least twice and three times."""
     words = words_of(data, offsets, PUNCTUATION)
-    stems = [words.range_codes(words.start, np.minimum(words.start + n, words.stop)) * np.uint64(2 * n + 1)
-             for n in (4, 5)]
-    return [distinct_features([codes[a:b] for codes in (words.code, *stems)])
-            for a, b in zip(words.first[:-1], words.first[1:])]
+    stems = np.stack([words.range_codes(words.start, np.minimum(words.start + n, words.stop)) * np.uint64(2 * n + 1) for n in STEMS])
+    out = []
+    for a, b in zip(words.first[:-1], words.first[1:]):
+        codes, times = np.unique(stems[:, a:b], return_counts=True)
+        out.append(distinct_features([words.code[a:b], codes, *[mix(codes[times >= n] + np.uint64(n)) for n in (2, 3)]]))
+    return out
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES,
                  consistency: float = 1.0) -> LinearModel:
     """Train on at most ``max_examples`` of the labelled documents (``labels``: doc_id, toxic)."""
 
-    @F.arrow_udf("string")
-    def swapped(texts: pa.Array) -> pa.Array:
-        return pa.array([swap_identity_terms(t) for t in texts.to_pylist()], pa.string())
+    def changed(change: Callable[[str | None], str | None]) -> Column:
+        return F.arrow_udf(lambda texts: pa.array([change(t) for t in texts.to_pylist()], pa.string()), "string")("text")
 
+    features = lambda text: feature_column(F.col(text), toxicity_features)
     rows = (labelled_sample(docs, labels, "toxic", max_examples)
-            .withColumn("other", swapped("text"))
-            .select("doc_id", "label", feature_column(F.col("text"), toxicity_features).alias("features"),
-                    F.col("other").isNotNull().alias("differs"),
-                    feature_column(F.col("other"), toxicity_features).alias("other"))
+            .withColumns({"swapped": changed(swap_identity_terms), "without": changed(drop_identity_terms)})
+            .select("doc_id", "label", features("text").alias("features"), F.col("swapped").isNotNull().alias("differs"),
+                    features("swapped").alias("swapped"), features("without").alias("without"))
             .toArrow().sort_by("doc_id"))
-    features, other = rows["features"], rows["other"]
-    return train([(features[i].values.to_numpy(), label, other[i].values.to_numpy() if differs else None)
+    value = lambda column, i: rows[column][i].values.to_numpy()
+    return train([(value("features", i), label, [value("swapped", i), value("without", i)] if differs else [])
                   for i, (label, differs) in enumerate(zip(rows["label"].to_pylist(), rows["differs"].to_pylist()))],
-                 TOXIC_FROM, consistency=consistency)
+                 TOXIC_FROM, consistency=consistency, rate=RATE, l1=L1)
 
 
 def score_toxicity(docs: DataFrame, model: LinearModel, column: str = "score") -> DataFrame:
