@@ -31,7 +31,7 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
 BATCH = 20
 MISS = 1e-6
-ROUNDS = 8
+ROUNDS = 3
 BROADCAST_IDS = 2_000_000
 
 _SEEDS = np.random.Generator(np.random.PCG64(99)).integers(1, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64)
