@@ -38,7 +38,7 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Share of the rule-labelled URLs on the wrong side of the level, if the two kinds were evenly spread.
 TAIL = 0.01
 #: Most URLs that rules decide which are scored as well, to set the level. The models learn from all of them.
-CALIBRATION = 20_000
+CALIBRATION = 5_000
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -61,15 +61,16 @@ def apply_rules(rules: tuple[UrlRule, ...]) -> Column:
 def places(urls: DataFrame) -> DataFrame:
     """(id, block, allow, at, size, context, next): every character of ``url`` behind each of its contexts.
 
-    Contexts have 0, 1, 2, 4, ... characters, as far back as the URL's start,
+    Contexts have 0, 1, 3, 9, ... characters, as far back as the URL's start,
     which counts as a character too. They are known by 64-bit codes, each made
-    of those of its halves, so long URLs cost little more a character.
+    of those of its thirds, so long URLs cost little more a character.
     """
     url = F.col("url")
     single = F.transform(F.concat(F.array(F.lit("")), F.split(url, "")), lambda c: F.xxhash64(c))
-    sizes = F.expr("transform(sequence(0, int(log2(length(url)))), k -> shiftleft(1, k))")
+    sizes = F.expr("transform(sequence(0, int(log(3, length(url)) + 1e-9)), k -> int(power(3, k)))")
     codes = F.aggregate(sizes, F.array(single), lambda found, size: F.concat(found, F.array(F.transform(
-        F.element_at(found, -1), lambda code, i: F.xxhash64(code, F.get(F.element_at(found, -1), i - size))))))
+        F.element_at(found, -1), lambda code, i: F.xxhash64(
+            code, F.get(F.element_at(found, -1), i - size), F.get(F.element_at(found, -1), i - 2 * size))))))
 
     def behind(codes: Column, sizes: Column) -> Column:
         context = lambda at, size, code, c: F.struct(
