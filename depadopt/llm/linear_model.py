@@ -65,11 +65,12 @@ def best_cut(sums: np.ndarray, labels: np.ndarray) -> float:
     return float(cuts[len(cuts) // 2])
 
 
-def train(examples: list[tuple[np.ndarray, int, list[np.ndarray]]], decision: float, epochs: int = 3,
+def train(examples: list[tuple[np.ndarray, int, list[tuple[np.ndarray, np.ndarray]]]], decision: float, epochs: int = 3,
           consistency: float = 0.0, rate: float = 0.1, l1: float = 1.0) -> LinearModel:
     """Fit a model whose scores part the labels at ``decision``.
 
-    An example is (features, label, features of its counterfactuals). After
+    An example is (features, label, counterfactuals), and each of these is the
+    features that it lacks and those that it has instead. After
     each label update, ``consistency`` times the squared difference between the
     sums of a text and of each counterfactual is reduced too. Every
     fifth example stays out of the updates and calibrates the offset. Without
@@ -84,8 +85,7 @@ def train(examples: list[tuple[np.ndarray, int, list[np.ndarray]]], decision: fl
             weights = learner.weights(present)
             chance = 1 / (1 + math.exp(-max(-30.0, min(30.0, float(weights.sum())))))
             learner.step(present, chance - label, weights)
-            for other in others if consistency else ():
-                gone, come = np.setdiff1d(present, other), np.setdiff1d(other, present)
+            for gone, come in others if consistency else ():
                 ours, theirs = learner.weights(gone), learner.weights(come)
                 change = 2 * consistency * float(ours.sum() - theirs.sum())
                 learner.step(gone, change, ours)

@@ -56,12 +56,13 @@ def drop_identity_terms(text: str | None) -> str | None:
 
 
 def toxicity_features(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """Words, their beginnings, and which beginnings occur at least twice and three times."""
+    """Words, beginnings of longer words, and which beginnings occur at least twice and three times."""
     words = words_of(data, offsets, PUNCTUATION)
+    longer = np.stack([words.stop - words.start > n for n in STEMS])
     stems = np.stack([words.range_codes(words.start, np.minimum(words.start + n, words.stop)) * np.uint64(2 * n + 1) for n in STEMS])
     out = []
     for a, b in zip(words.first[:-1], words.first[1:]):
-        codes, times = np.unique(stems[:, a:b], return_counts=True)
+        codes, times = np.unique(stems[:, a:b][longer[:, a:b]], return_counts=True)
         out.append(distinct_features([words.code[a:b], codes, *[mix(codes[times >= n] + np.uint64(n)) for n in (2, 3)]]))
     return out
 
@@ -73,15 +74,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXA
     def changed(change: Callable[[str | None], str | None]) -> Column:
         return F.arrow_udf(lambda texts: pa.array([change(t) for t in texts.to_pylist()], pa.string()), "string")("text")
 
-    features = lambda text: feature_column(F.col(text), toxicity_features)
+    # Counterfactuals differ in a few features, so only those are collected.
     rows = (labelled_sample(docs, labels, "toxic", max_examples)
-            .withColumns({"swapped": changed(swap_identity_terms), "without": changed(drop_identity_terms)})
-            .select("doc_id", "label", features("text").alias("features"), F.col("swapped").isNotNull().alias("differs"),
-                    features("swapped").alias("swapped"), features("without").alias("without"))
+            .select("doc_id", "label", F.array(F.col("text"), changed(swap_identity_terms), changed(drop_identity_terms)).alias("texts"))
+            .select("doc_id", "label", *[feature_column(F.col("texts")[i], toxicity_features).alias(c)
+                                         for i, c in enumerate(("features", "swapped", "without"))],
+                    F.col("texts")[1].isNotNull().alias("differs"))
+            .select("doc_id", "label", "features", *[F.when(F.col("differs"), difference) for c in ("swapped", "without")
+                                                     for difference in (F.array_except("features", c), F.array_except(c, "features"))])
             .toArrow().sort_by("doc_id"))
     value = lambda column, i: rows[column][i].values.to_numpy()
-    return train([(value("features", i), label, [value("swapped", i), value("without", i)] if differs else [])
-                  for i, (label, differs) in enumerate(zip(rows["label"].to_pylist(), rows["differs"].to_pylist()))],
+    return train([(value(2, i), label, [(value(3, i), value(4, i)), (value(5, i), value(6, i))] if rows[3][i].is_valid else [])
+                  for i, label in enumerate(rows["label"].to_pylist())],
                  TOXIC_FROM, consistency=consistency, rate=RATE, l1=L1)
 
 
