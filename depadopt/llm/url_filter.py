@@ -1,11 +1,12 @@
 """URL filter: rules where they fit, elsewhere the ratio of two character language models.
 
 One model is fitted to the URLs that rules allow and one to those they block.
-Both are variable-order Markov models: a character's chance given the longest
-known context, smoothed by the chances given shorter ones. Contexts are as long
-as those URLs repeat them, so what the models know grows with the input. A URL is blocked
-when its log-likelihood under the blocked model exceeds that under the allowed
-one by more than a calibrated amount per character.
+Both are variable-order Markov models of the pieces between delimiters, of which
+a corpus has far fewer than URLs: a character's chance given the longest known
+context in its piece, smoothed by the chances given shorter ones. Every piece
+adds to what the models know. A URL is blocked when its log-likelihood
+under the blocked model exceeds that under the allowed one by more than a
+calibrated amount per character.
 
 All steps are DataFrame expressions.
 """
@@ -37,8 +38,11 @@ RULES = (
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Share of the rule-labelled URLs on the wrong side of the level, if the two kinds were evenly spread.
 TAIL = 0.01
-#: Most URLs that rules decide which are scored as well, to set the level. The models learn from all of them.
-CALIBRATION = 5_000
+#: A run of delimiters with the text behind it.
+PIECE = r"[/.?#&=:_+-]*[^/.?#&=:_+-]*"
+KINDS = ("block", "allow")
+#: The labelled URLs that a model counts: those of one fold, to score the other fold, or all, to score new URLs.
+MODELS = ("even", "odd", "all")
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -58,16 +62,16 @@ def apply_rules(rules: tuple[UrlRule, ...]) -> Column:
     return F.coalesce(*fits)
 
 
-def places(urls: DataFrame) -> DataFrame:
-    """(id, block, allow, at, size, context, next): every character of ``url`` behind each of its contexts.
+def places(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with (at, size, context, next) for every character of ``piece`` behind each of its contexts.
 
-    Contexts have 0, 1, 3, 9, ... characters, as far back as the URL's start,
-    which counts as a character too. They are known by 64-bit codes, each made
-    of those of its thirds, so long URLs cost little more a character.
+    Contexts have 0, 1, 3, 9, ... characters, as far back as the start of the
+    piece, which counts as a character too. They are known by 64-bit codes, each
+    made of those of its thirds, so long pieces cost little more a character.
     """
-    url = F.col("url")
-    single = F.transform(F.concat(F.array(F.lit("")), F.split(url, "")), lambda c: F.xxhash64(c))
-    sizes = F.expr("transform(sequence(0, int(log(3, length(url)) + 1e-9)), k -> int(power(3, k)))")
+    piece = F.col("piece")
+    single = F.transform(F.concat(F.array(F.lit("")), F.split(piece, "")), lambda c: F.xxhash64(c))
+    sizes = F.expr("transform(sequence(0, int(log(3, length(piece)) + 1e-9)), k -> int(power(3, k)))")
     codes = F.aggregate(sizes, F.array(single), lambda found, size: F.concat(found, F.array(F.transform(
         F.element_at(found, -1), lambda code, i: F.xxhash64(
             code, F.get(F.element_at(found, -1), i - size), F.get(F.element_at(found, -1), i - 2 * size))))))
@@ -75,47 +79,65 @@ def places(urls: DataFrame) -> DataFrame:
     def behind(codes: Column, sizes: Column) -> Column:
         context = lambda at, size, code, c: F.struct(
             at.alias("at"), size.alias("size"), code.alias("context"), c.alias("next"))
-        return F.flatten(F.transform(F.split(url, ""), lambda c, at: F.concat(
+        return F.flatten(F.transform(F.split(piece, ""), lambda c, at: F.concat(
             F.array(context(at, F.lit(0), F.lit(0).cast("long"), c)),
             F.transform(F.filter(sizes, lambda size: size <= at + 1),
                         lambda size, k: context(at, size, F.get(F.get(codes, k), at), c)))))
 
-    # Bound as an element of an array, the codes are computed once a URL.
+    # Bound as an element of an array, the codes are computed once a piece.
     found = F.flatten(F.transform(F.array(F.struct(codes.alias("codes"), sizes.alias("sizes"))),
                                   lambda v: behind(v["codes"], v["sizes"])))
-    return urls.select("id", "block", "allow", F.explode(found).alias("p")).select("id", "block", "allow", "p.*")
+    return pieces.select("*", F.explode(found).alias("_place")).select(*pieces.columns, "_place.*")
 
 
-def score_urls(urls: DataFrame, learnt: DataFrame) -> DataFrame:
-    """``urls`` (id, url, block, allow) with ``ratio``: mean log ratio of the two models' chances per character.
+def score_pieces(pieces: DataFrame) -> DataFrame:
+    """(piece, even, odd, all): summed log ratio of a piece's chances, blocked to allowed, under each of ``MODELS``.
 
-    The models count the characters of the URLs in ``learnt``, of the same
-    columns. Each context mixes the observed share of the character with its chance in
-    the shorter context, which weighs as much as one observation per distinct
-    character seen in the context. A URL's own occurrence at a place is left
-    out there, so labelled URLs are scored like new ones.
+    ``pieces`` holds how often each piece occurs in the URLs that a model
+    counts, as ``block_even`` and so on. Each context mixes the observed share
+    of the character with its chance in the shorter context, which weighs as
+    much as one observation per distinct character seen in the context.
     """
-    kinds = ("block", "allow")
-    grams = stored(places(learnt).groupBy("context", "next").agg(*[F.sum(v).alias(f"c_{v}") for v in kinds]), "url-grams")
+    counts = [f"{kind}_{model}" for kind in KINDS for model in MODELS]
+    grams = stored(places(pieces).groupBy("context", "next").agg(*[F.sum(c).alias(c) for c in counts]), "url-grams")
     alphabet = max(1, grams.where("context = 0").count())
-    # A context that occurs only once says nothing about its only place.
-    totals = grams.groupBy("context").agg(*[f(v) for v in kinds for f in (
-        lambda v: F.sum(f"c_{v}").alias(f"n_{v}"), lambda v: F.count_if(F.col(f"c_{v}") > 0).alias(f"k_{v}"))])
-    known = grams.join(totals.where("n_block + n_allow > 1"), "context")
+    totals = grams.groupBy("context").agg(*[F.struct(
+        F.sum(c).alias("seen"), F.count_if(F.col(c) > 0).alias("distinct")).alias(f"of_{c}") for c in counts])
 
-    def mixed(v: str) -> list[Column]:
+    def mixed(c: str) -> Column:
         """Share of the character, and weight of its chance in the shorter context."""
-        count, total = F.col(f"c_{v}") - F.col(v), F.col(f"n_{v}") - F.col(v)
-        distinct = F.col(f"k_{v}") - F.when((F.col(v) > 0) & (count == 0), 1).otherwise(0)
-        return [F.when(total > 0, count / (total + distinct)).otherwise(0.0).alias(f"share_{v}"),
-                F.when(total > 0, distinct / (total + distinct)).otherwise(1.0).alias(f"rest_{v}")]
-
-    # Places are far larger than the stored URLs from which their size is estimated, so neither side is broadcast.
-    steps = (places(urls).hint("merge").join(known, ["context", "next"])
-             .select("id", "at", F.struct("size", *[c for v in kinds for c in mixed(v)]).alias("step"))
-             .groupBy("id", "at").agg(F.array_sort(F.collect_list("step")).alias("steps")))
-    chance = lambda v: F.aggregate("steps", F.lit(1 / alphabet), lambda p, s: s[f"share_{v}"] + s[f"rest_{v}"] * p)
-    sums = steps.select("id", F.log(chance("block") / chance("allow")).alias("ratio")).groupBy("id").agg(F.sum("ratio").alias("ratio"))
+        seen, distinct = F.col(f"of_{c}.seen"), F.col(f"of_{c}.distinct")
+        return F.struct(F.when(seen > 0, F.col(c) / (seen + distinct)).otherwise(0.0).cast("float").alias("share"),
+                        F.when(seen > 0, distinct / (seen + distinct)).otherwise(1.0).cast("float").alias("rest")).alias(c)
+
+    known = stored(grams.join(totals.where(" + ".join(f"of_{kind}_all.seen" for kind in KINDS) + " > 0"), "context")
+                   .select("context", "next", *[mixed(c) for c in counts]), "url-chances")
+    # Places are far larger than the stored pieces from which their size is estimated, so neither side is broadcast.
+    steps = (places(pieces.select("piece")).hint("merge").join(known, ["context", "next"])
+             .groupBy("piece", "at").agg(F.array_sort(F.collect_list(F.struct("size", *counts))).alias("steps")))
+    chance = lambda c: F.aggregate("steps", F.lit(1 / alphabet), lambda p, s: s[c]["share"] + s[c]["rest"] * p)
+    return (steps.select("piece", *[F.log(chance(f"block_{m}") / chance(f"allow_{m}")).alias(m) for m in MODELS])
+            .groupBy("piece").agg(*[F.sum(m).alias(m) for m in MODELS]))
+
+
+def score_urls(urls: DataFrame) -> DataFrame:
+    """``urls`` (id, url, block, allow) with ``ratio``: mean log ratio of the two models' chances per character.
+
+    Labelled URLs are dealt into two folds, and each is scored by what the
+    other fold teaches, so they are scored like new ones.
+    """
+    parts = urls.select("id", "block", "allow", F.when(F.col("block") + F.col("allow") == 0, "all").when(
+        F.xxhash64("url") % 2 == 0, "odd").otherwise("even").alias("model"),
+        F.explode(F.regexp_extract_all("url", F.lit(PIECE), F.lit(0))).alias("piece")).where("piece <> ''")
+    # A URL that the even fold scores belongs to the odd one.
+    taught = {"even": F.col("model") == "odd", "odd": F.col("model") == "even", "all": F.lit(True)}
+    pieces = stored(parts.groupBy("piece").agg(*[
+        F.sum(F.when(taught[m], F.col(kind)).otherwise(0)).alias(f"{kind}_{m}") for kind in KINDS for m in MODELS]), "url-pieces")
+    # A piece becomes dozens of rows, so the few bytes of all pieces are dealt over many tasks.
+    tasks = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scores = stored(score_pieces(pieces.repartition(tasks)), "url-piece-scores")
+    ratio = F.coalesce(*[F.when(F.col("model") == m, F.col(m)) for m in MODELS])
+    sums = parts.join(scores, "piece").groupBy("id").agg(F.sum(ratio).alias("ratio"))
     return urls.join(sums, "id", "left").select(
         *urls.columns, (F.coalesce("ratio", F.lit(0.0)) / F.length("url")).alias("ratio"))
 
@@ -125,11 +147,10 @@ def filter_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, tail: floa
 
     URLs that no rule fits are blocked when their mean log ratio per character
     exceeds a level halfway between the highest of the allowed URLs and the
-    lowest of the blocked ones, ``tail`` of either left aside. At most
-    ``CALIBRATION`` of those are scored. Without both allowed and blocked
+    lowest of the blocked ones, ``tail`` of either left aside. Without both allowed and blocked
     examples, and for NULL or empty URLs, the verdict is ``allow``. ``ratio``
     is NULL where a rule decides. Columns of the same names are replaced.
-    Counts cover all rows, repeated ones each time.
+    The models count repeated rows each time; the level counts each URL once.
     """
     new = ["host", "path", "rule", "ratio", "verdict"]
     host, path = url_parts(F.col("url"))
@@ -138,13 +159,9 @@ def filter_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, tail: floa
     urls = stored(base.where("url <> ''").groupBy("url").agg(*[
         F.count_if(ruling["verdict"] == v).alias(v) for v in ("block", "allow")])
         .withColumn("id", F.monotonically_increasing_id()), "urls")
-    # A URL becomes hundreds of rows, so the few bytes of all URLs are dealt over many tasks.
-    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ruled = urls.where("block + allow > 0")
-    sample = ruled.orderBy(F.xxhash64("url"), "id").limit(CALIBRATION)
-    scored = stored(score_urls(urls.where("block + allow = 0").union(sample).repartition(tasks), ruled.repartition(tasks)), "url-scores")
-    high, low = scored.where("block + allow > 0").agg(F.percentile("ratio", F.lit(1 - tail), F.col("allow")),
-                           F.percentile("ratio", F.lit(tail), F.col("block"))).first()
+    scored = stored(score_urls(urls), "url-scores")
+    high, low = scored.agg(F.percentile_approx(F.when(F.col("allow") > 0, F.col("ratio")), 1 - tail),
+                           F.percentile_approx(F.when(F.col("block") > 0, F.col("ratio")), tail)).first()
     method = F.lit("allow") if high is None or low is None else (
         F.when(F.col("ratio") > (high + low) / 2, "block").otherwise("allow"))
     return (base.join(scored.where("block + allow = 0").select("url", "ratio"), "url", "left")
