@@ -31,7 +31,8 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
 BATCH = 20
 MISS = 1e-6
-ROUNDS = 3
+#: How many members of each bucket all others are compared with, per round.
+HUBS = (1, 8, 8)
 BROADCAST_IDS = 2_000_000
 
 _SEEDS = np.random.Generator(np.random.PCG64(99)).integers(1, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64)
@@ -181,11 +182,12 @@ def pairs_across_components(placed: DataFrame, sets: DataFrame, percent: int) ->
 def links_in_buckets(docs: DataFrame, classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Links between classes that share a band, and (band, key, node, component) of all that do.
 
-    In every round each bucket compares its members with one hub. What differs
+    In every round each bucket compares its members with a few hubs. What differs
     least from the rest of a group shares the most bands with it, so it comes
-    first and links the most texts; later hubs are among those not linked yet.
+    first and links the most texts; later hubs are among those not linked yet,
+    the others of a round chosen by hash, so that large subgroups get one.
     A round is linear in the buckets, and rounds end with the first that finds
-    no link. What ``ROUNDS`` of them leave open is decided by
+    no link. What the rounds of ``HUBS`` leave open is decided by
     ``pairs_across_components``.
     """
     rows = classes.select("node", F.posexplode("bands").alias("band", "key"))
@@ -194,8 +196,11 @@ def links_in_buckets(docs: DataFrame, classes: DataFrame, percent: int) -> tuple
     members = stored(members.join(members.groupBy("node").agg(F.sum("n").alias("weight")), "node").drop("n"), "buckets")
     placed = members.withColumn("component", F.col("node"))
     left, links = placed, None
-    for _ in range(ROUNDS):
-        hubs = stored(left.groupBy(*bucket).agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
+    for count in HUBS:
+        chosen = F.array(F.max(F.struct("weight", "node"))["node"],
+                         *[F.max_by("node", F.xxhash64("node", F.lit(i))) for i in range(1, count)])
+        hubs = stored(left.groupBy(*bucket).agg(chosen.alias("hubs"))
+                      .select(*bucket, F.explode(F.array_distinct("hubs")).alias("hub"))
                       .join(placed.select(*bucket, F.col("node").alias("hub"), F.col("component").alias("hub_component")), [*bucket, "hub"]),
                       "hubs")
         stars = placed.join(hubs, bucket).where("component <> hub_component").select(
