@@ -6,8 +6,8 @@ e + 1 neighbouring diagonals (text position minus passage position). Shared
 q-grams are counted in overlapping bands of diagonals; only bands that reach
 the bound are verified by an alignment that stays inside the band.
 
-Short passages would match by chance with edits, so they are found only as
-exact runs of whole words, by the codes of such runs.
+Passages too short for a single edit are found as runs of whole words, by the
+codes of such runs.
 """
 
 from __future__ import annotations
@@ -25,9 +25,9 @@ from depadopt.storage import table_path
 
 Q = 8
 EDIT_SHARE = 0.05
-LEAST_CHARACTERS = 40
+#: Passages from this length on may have an edit.
+LEAST_CHARACTERS = round(1 / EDIT_SHARE)
 BENCHMARK_BLOCK = 4 << 20
-HITS = "array<struct<item:int,edits:int>>"
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -184,12 +184,15 @@ class PassageIndex:
 
 
 def searcher(index: Broadcast):
-    """A function on Arrow columns that searches texts for the passages of a broadcast index."""
+    """A function on Arrow columns that searches texts for the passages of a broadcast (index, ids of its passages)."""
 
     def search(texts: pa.Array) -> pa.Array:
-        rows = [hits for _, _, data, offsets in text_blocks(texts) for hits in index.value.search(data, offsets)]
-        return pa.array([[{"item": i, "edits": e} for i, e in hits] for hits in rows],
-                        pa.list_(pa.struct([("item", pa.int32()), ("edits", pa.int32())])))
+        passages, ids = index.value
+        rows = [hits for _, _, data, offsets in text_blocks(texts) for hits in passages.search(data, offsets)]
+        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        found = np.array([hit for hits in rows for hit in hits], dtype=np.int32).reshape(-1, 2)
+        return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(
+            [ids.take(pa.array(found[:, 0])), pa.array(found[:, 1])], ["item_id", "edits"]))
 
     return search
 
@@ -199,8 +202,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Case, punctuation and white space do not count; up to a twentieth of an item's
     characters (bytes of UTF-8) may be edited. Items with fewer than
-    ``LEAST_CHARACTERS`` of them must occur as they are, in whole words; NULL
-    ones and those without words are not found.
+    ``LEAST_CHARACTERS`` of them, which leave no room for an edit, must occur in
+    whole words; NULL ones and those without words are not found.
     NULL and empty documents hold nothing; repeated rows are reported each
     time. The benchmark is taken in blocks of about ``BENCHMARK_BLOCK``
     bytes, the only data every task receives.
@@ -208,15 +211,14 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     benchmark = benchmark.where("text is not null").select("item_id", "text")
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BENCHMARK_BLOCK))
+    hits = f"array<struct<item_id:{benchmark.schema['item_id'].dataType.simpleString()},edits:int>>"
     found = []
     for block in range(blocks):
         items = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).orderBy("item_id", "text").toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(PassageIndex(items["text"].to_pylist()))
-        ids = items["item_id"].to_pylist()
-
-        names = F.array(*[F.lit(i) for i in ids]) if ids else F.array(F.lit(None).cast("long"))
-        found.append(docs.select("doc_id", F.explode(F.arrow_udf(searcher(index), HITS)("text")).alias("hit"))
-                     .select("doc_id", names[F.col("hit.item")].alias("item_id"), "hit.edits"))
+        index = docs.sparkSession.sparkContext.broadcast(
+            (PassageIndex(items["text"].to_pylist()), items["item_id"].combine_chunks()))
+        found.append(docs.select("doc_id", F.explode(F.arrow_udf(searcher(index), hits)("text")).alias("hit"))
+                     .select("doc_id", "hit.item_id", "hit.edits"))
     return reduce(DataFrame.union, found)
 
 

@@ -24,6 +24,8 @@ HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)", re.IGNORECASE)
 QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
 BREAK = "\0"
 WIDEST_COLUMN = 40
+#: Lists nested deeper than this keep their text and marks but are not indented further.
+DEEPEST_INDENT = 20
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
@@ -34,6 +36,7 @@ SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr"
 BLOCKS = SPACED | frozenset(
     "html body div section article aside header footer nav main address li dt dd tr td th thead tbody tfoot caption "
     "form fieldset legend details summary figcaption option center".split())
+INDENTED = frozenset(("li", "dd"))
 #: Open elements that a start tag closes, and the element beyond which it does not reach.
 CELL, ROW = frozenset(("td", "th")), frozenset(("td", "th", "tr"))
 PART = ROW | {"thead", "tbody", "tfoot", "caption"}
@@ -90,10 +93,13 @@ class Layout:
         self.page = Box("", False)
         #: Open elements: tag, whether it is invisible, and the box its text goes to.
         self.stack: list[tuple[str, bool, Box]] = [("", False, self.page)]
+        #: How many open elements indent their lines.
+        self.indents = 0
 
     def close(self) -> None:
         """Close the innermost element and hand its lines to the block around it."""
         tag, hidden, box = self.stack.pop()
+        self.indents -= tag in INDENTED
         outer = self.stack[-1][2]
         if hidden or box is outer:
             return
@@ -120,8 +126,9 @@ class Layout:
             lists = next((b for t, _, b in reversed(self.stack) if t in ("ul", "ol")), outer)
             lists.items += 1
             mark = f"{lists.items}. " if lists.tag == "ol" else "- "
-            lines = [mark + lines[0], *[" " * len(mark) + line if line else "" for line in lines[1:]]]
-        elif tag == "dd":
+            indent = " " * len(mark) if self.indents < DEEPEST_INDENT else ""
+            lines = [mark + lines[0], *([indent + line if line else "" for line in lines[1:]] if indent else lines[1:])]
+        elif tag == "dd" and self.indents < DEEPEST_INDENT:
             lines = ["  " + line if line else "" for line in lines]
         nested = tag in ("ul", "ol") and any(t == "li" for t, _, _ in self.stack)
         outer.add(lines, tag in SPACED and not nested)
@@ -148,8 +155,6 @@ class Layout:
         if tag in VOID:
             if not hidden and tag in ("br", "hr"):
                 box.text.append(BREAK)
-            elif not hidden and tag == "wbr":
-                box.text.append("​")
             return
         if not hidden:
             hidden = tag in INVISIBLE or bool(attributes) and (
@@ -159,6 +164,7 @@ class Layout:
                 box.flush()
                 box = Box(tag, box.preformatted or tag == "pre")
         self.stack.append((tag, hidden, box))
+        self.indents += tag in INDENTED
 
     def end(self, tag: str) -> None:
         barriers = () if tag in ("table", "body", "html") else ("table",) if tag not in ("td", "th") else ("tr",)
@@ -204,7 +210,10 @@ def page_text(source: str | None) -> str:
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """``pages`` with the visible text of every whole ``html`` in ``text``, which is replaced if present."""
+    """``pages`` with the visible text of every whole ``html`` in ``text``, which is replaced if present.
+
+    NULL pages and those without visible text give an empty one; other columns pass through.
+    """
     return pages.withColumn("text", F.arrow_udf(
         lambda sources: pa.array([page_text(s.as_py()) for s in sources], pa.string()), "string")("html"))
 

@@ -124,13 +124,13 @@ def delete_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     spans = (gone.withColumn("_span", F.col("_line") - F.row_number().over(Window.partitionBy(*DOC).orderBy("_line")))
              .groupBy(*DOC, "_span").agg(F.min("_line").alias("a"), F.max("_line").alias("b"))
              .groupBy(*DOC).agg(F.collect_list(F.struct("a", "b")).alias("_spans"), F.sum(F.expr("b - a + 1")).alias("_gone")))
-    whole = _keyed(docs)
+    same = docs["doc_id"].eqNullSafe(spans["_id"]) & (F.xxhash64(docs["text"]) == spans["_digest"])
     kept = F.array_join(F.filter(
-        F.split("text", "\n"), lambda _, i: ~F.exists("_spans", lambda s: (i >= s["a"]) & (i <= s["b"]))), "\n")
-    return (whole.join(spans, _same_doc(whole, spans), "left")
-            .select(*[F.when(F.col("_spans").isNull(), whole["text"]).otherwise(kept).alias("text") if c == "text"
-                      else whole[c] for c in docs.columns if c != "removed_lines"],
-                    F.coalesce("_gone", F.lit(0)).alias("removed_lines")))
+        F.split(docs["text"], "\n"), lambda _, i: ~F.exists(spans["_spans"], lambda s: (i >= s["a"]) & (i <= s["b"]))), "\n")
+    return (docs.join(spans, same, "left")
+            .select(*[F.when(spans["_spans"].isNull(), docs["text"]).otherwise(kept).alias("text") if c == "text"
+                      else docs[c] for c in docs.columns if c != "removed_lines"],
+                    F.coalesce(spans["_gone"], F.lit(0)).alias("removed_lines")))
 
 
 def line_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
