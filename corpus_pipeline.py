@@ -20,6 +20,10 @@ from depadopt.llm.toxicity import TOXIC_FROM, fit_on_training_folds, score_toxic
 from depadopt.storage import table_path
 
 
+#: Shorter benchmark items, such as a single name, occur in clean documents too and remove none.
+LEAST_ITEM_WORDS = 5
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     scored = score_toxicity(docs, fit_on_training_folds(spark, tables_dir), "_toxicity")
@@ -50,9 +54,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item of ``LEAST_ITEM_WORDS`` words or more."""
+    items = spark.read.parquet(table_path(tables_dir, "benchmark")).where(
+        F.regexp_count("text", F.lit(r"\S+")) >= LEAST_ITEM_WORDS)
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
-    leaks = find_benchmark_passages(keyed, spark.read.parquet(table_path(tables_dir, "benchmark"))).select("doc_id.*").distinct()
+    leaks = find_benchmark_passages(keyed, items).select("doc_id.*").distinct()
     return docs.join(leaks, is_row(docs, leaks), "left_anti")
 
 
