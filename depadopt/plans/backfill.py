@@ -2,16 +2,17 @@
 
 Recomputing a snapshot for every month end would read the corpus once per
 month. Instead, every (package, version, project) is reduced once to the first
-month in which it was loaded, and kept in the checkpoint folder; a package's count at month end E is then the number
-of its pairs whose first month is at or before E, a running sum over the
-months. The work is proportional to the input plus the output (one row per
-package per month end since it first appeared), and counts can never fall
-from one month end to the next. Ranking per month end uses the same count
-histogram as the snapshots, partitioned by run date.
+month in which it was loaded; a package's count at month end E is then the
+number of its pairs whose first month is at or before E. Counts change in few
+months, so they are kept as spans of months with the same count, and only spans
+are shuffled. They become one row per package and month end as the last step,
+where the rows are written. Ranking per month end uses the same count histogram
+as the snapshots, partitioned by run date.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,11 +21,49 @@ from pyspark.sql import functions as F
 from depadopt.functions import fill_unknown_version, month_end, safe_share, versioned_id
 from depadopt.operators.counting import NAME, PROJECT, VERSION
 from depadopt.operators.edges import flatten_edges
-from depadopt.operators.ranking import percent_rank_by_count
+from depadopt.operators.ranking import attach_ranks, percent_rank_by_count, ranks_of_counts
 from depadopt.schemas import LONG_COLUMNS, WIDE_COLUMNS
 from depadopt.sources.documents import read_sbom_documents
 from depadopt.sources.history import read_long_history, read_wide_history, write_partitions
-from depadopt.storage import existing_partitions, shared_dir, table_path, work_dir
+from depadopt.storage import existing_partitions, shared_dir, stored, table_path, work_dir
+
+
+def count_spans(first_use: DataFrame, keys: Sequence[str], last: dt.date | None, out: str) -> DataFrame:
+    """(keys, ``out``, _from, _to): distinct projects per key, one row per span of month ends with the same count.
+
+    ``first_use`` holds each project of a key once, with ``_month``, the month
+    end of its first load; a NULL project counts as 0. The latest span ends
+    with ``last``.
+    """
+    new = first_use.groupBy(*keys, "_month").agg(F.count(PROJECT).alias("_new"))
+    w = Window.partitionBy(*keys).orderBy("_month")
+    before_next = F.last_day(F.add_months(F.lead("_month").over(w), -1))
+    return new.select(
+        *keys, F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias(out),
+        F.col("_month").alias("_from"), F.coalesce(before_next, F.lit(last).cast("date")).alias("_to"))
+
+
+def each_month_end(spans: DataFrame) -> DataFrame:
+    """One row per ``run_date`` of every span."""
+    starts = F.sequence(F.trunc("_from", "month"), F.trunc("_to", "month"), F.expr("INTERVAL 1 MONTH"))
+    return spans.withColumn("run_date", F.explode(starts)).withColumn("run_date", F.last_day("run_date")).drop("_from", "_to")
+
+
+def _first_months(docs: DataFrame, version: F.Column) -> tuple[DataFrame, dt.date | None]:
+    """The first month end of every (name, ``version``, project), written once, and the last month end of all documents."""
+    edges = flatten_edges(docs.where(F.col("loaded_at").isNotNull()), "loaded_at")
+    first = stored(edges.groupBy(NAME, version.alias(VERSION), PROJECT).agg(F.min("loaded_at").alias("_at"))
+                   .select(NAME, VERSION, PROJECT, month_end("_at").alias("_month")), "first_months")
+    return first, docs.agg(F.max("loaded_at").alias("_at")).select(month_end("_at")).first()[0]
+
+
+def _total_counts(first: DataFrame, last: dt.date | None) -> DataFrame:
+    projects = first.groupBy(PROJECT).agg(F.min("_month").alias("_month")).withColumn("_all", F.lit(1))
+    return each_month_end(count_spans(projects, ["_all"], last, "total_project_count").drop("_all")).checkpoint()
+
+
+def _name_spans(first: DataFrame, last: dt.date | None, out: str) -> DataFrame:
+    return count_spans(first.groupBy(NAME, PROJECT).agg(F.min("_month").alias("_month")), [NAME], last, out)
 
 
 def _month_ends_since(first: str, last: str) -> F.Column:
@@ -88,16 +127,18 @@ def backfill_long(docs: DataFrame) -> DataFrame:
 
 def backfill_wide(docs: DataFrame) -> DataFrame:
     """The wide snapshot as it would have been stored at every month end."""
-    edges, bounds, totals = _monthly_inputs(docs)
-    names = percent_rank_by_count(
-        cumulative_counts(edges.select(NAME, PROJECT, "_month"), [NAME], bounds, "project_count_name"),
-        "project_count_name", "percentile_rank_name", ["run_date"], few_groups=False)
-    filled = edges.select(NAME, fill_unknown_version(VERSION).alias(VERSION), PROJECT, "_month")
-    versions = percent_rank_by_count(
-        cumulative_counts(filled, [NAME, VERSION], bounds, "project_count_version"),
-        "project_count_version", "percentile_rank_version", ["run_date"], few_groups=False)
-    joined = versions.join(names, [NAME, "run_date"], "inner").join(F.broadcast(totals), "run_date")
-    return joined.select(
+    first, last = _first_months(docs, fill_unknown_version(VERSION))
+    names = _name_spans(first, last, "project_count_name").checkpoint()
+    versions = count_spans(first, [NAME, VERSION], last, "project_count_version").checkpoint()
+    both = (versions.join(names.withColumnsRenamed({"_from": "_name_from", "_to": "_name_to"}), NAME)
+            .withColumns({"_from": F.greatest("_from", "_name_from"), "_to": F.least("_to", "_name_to")})
+            .where("_from <= _to").drop("_name_from", "_name_to"))
+    joined = each_month_end(both)
+    for level, spans in (("name", names), ("version", versions)):
+        count = f"project_count_{level}"
+        ranks = ranks_of_counts(each_month_end(spans), count, f"percentile_rank_{level}", ["run_date"])
+        joined = attach_ranks(joined, ranks, ["run_date", count])
+    return joined.join(F.broadcast(_total_counts(first, last)), "run_date").select(
         "run_date", NAME, VERSION,
         "project_count_name",
         safe_share("project_count_name", "total_project_count").alias("relative_distribution_name"),

@@ -1,5 +1,7 @@
 """Reports and exports on small tables made up for the tests, and what their plans shuffle and read."""
 
+import re
+
 from depadopt.plans.backfill import backfill_long, backfill_wide
 from depadopt.plans.corpus_reports import case_variant_names, sbom_quality_report
 from depadopt.plans.lookups import export_json, read_json_lines
@@ -12,6 +14,11 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _shuffle_keys(df):
+    """Column names that each shuffle of the plan deals rows by."""
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", _plan(df))]
+
+
 def test_case_variants_share_a_folded_name(spark):
     docs = edges_docs(spark, [("p1", "Lib", "1"), ("p2", "lib", "1"), ("p3", "lib", "2"), ("p2", " lib ", None), ("p3", "other", "1")])
     got = case_variant_names(usage_of(docs))
@@ -33,3 +40,8 @@ def test_backfills_do_not_read_documents_again(spark, data_dir):
 def test_quality_report_shuffles_digests(spark, data_dir):
     plan = _plan(sbom_quality_report(read_sbom_documents(spark, f"{data_dir}/sf0.001/sbom_documents.parquet", True)))
     assert "hashpartitioning(_content" in plan and "hashpartitioning(sbom" not in plan
+
+
+def test_wide_backfill_shuffles_no_row_per_month(spark, data_dir):
+    docs = read_sbom_documents(spark, f"{data_dir}/sf0.001/sbom_documents.parquet")
+    assert not any("run_date" in keys for keys in _shuffle_keys(backfill_wide(docs)))
