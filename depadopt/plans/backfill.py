@@ -25,7 +25,7 @@ from depadopt.operators.ranking import attach_ranks, percent_rank_by_count, rank
 from depadopt.schemas import LONG_COLUMNS, WIDE_COLUMNS
 from depadopt.sources.documents import read_sbom_documents
 from depadopt.sources.history import read_long_history, read_wide_history, write_partitions
-from depadopt.storage import existing_partitions, shared_dir, stored, table_path, work_dir
+from depadopt.storage import existing_partitions, stored, table_path, work_dir
 
 
 def count_spans(first_use: DataFrame, keys: Sequence[str], last: dt.date | None, out: str) -> DataFrame:
@@ -66,60 +66,16 @@ def _name_spans(first: DataFrame, last: dt.date | None, out: str) -> DataFrame:
     return count_spans(first.groupBy(NAME, PROJECT).agg(F.min("_month").alias("_month")), [NAME], last, out)
 
 
-def _month_ends_since(first: str, last: str) -> F.Column:
-    """Every month end from the month of ``first`` to the month of ``last``."""
-    starts = F.sequence(F.trunc(F.col(first), "month"), F.trunc(F.col(last), "month"), F.expr("INTERVAL 1 MONTH"))
-    return F.transform(starts, lambda d: F.last_day(d))
-
-
-def cumulative_counts(rows: DataFrame, keys: Sequence[str], last_month: DataFrame, out: str) -> DataFrame:
-    """Distinct projects per key at every month end from the key's first month on.
-
-    ``rows`` holds ``keys``, ``project_id`` and ``_month`` (the month end of
-    the row's load); ``last_month`` is a one-row frame with ``_last``.
-    """
-    keys = list(keys)
-    first_of_key = rows.groupBy(*keys).agg(F.min("_month").alias("_first"))
-    grid = (first_of_key.crossJoin(F.broadcast(last_month))
-            .select(*keys, F.explode(_month_ends_since("_first", "_last")).alias("run_date")))
-    first_use = (rows.where(F.col(PROJECT).isNotNull())
-                 .groupBy(*keys, PROJECT).agg(F.min("_month").alias("run_date")))
-    new = first_use.groupBy(*keys, "run_date").agg(F.count(F.lit(1)).alias("_new"))
-    filled = grid.join(new, [*keys, "run_date"], "left")
-    w = Window.partitionBy(*keys).orderBy("run_date").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select(*keys, "run_date",
-                         F.sum(F.coalesce("_new", F.lit(0))).over(w).cast("bigint").alias(out))
-
-
-def _monthly_inputs(docs: DataFrame):
-    shared_dir(docs.sparkSession)
-    edges = (flatten_edges(docs, "loaded_at").groupBy(NAME, VERSION, PROJECT).agg(F.min("loaded_at").alias("_at"))
-             .select(NAME, VERSION, PROJECT, month_end("_at").alias("_month")).checkpoint())
-    span = (docs.agg(F.min("loaded_at").alias("_first_at"), F.max("loaded_at").alias("_last_at"))
-            .select(month_end("_first_at").alias("_first"), month_end("_last_at").alias("_last")).checkpoint())
-    bounds, first_doc = span.select("_last"), span.select("_first")
-    totals = cumulative_counts(
-        edges.select(F.lit(1).alias("_all"), PROJECT, "_month"), ["_all"], bounds, "total_project_count"
-    ).drop("_all")
-    # Months before the first package row have no rows; the window of months
-    # is still anchored on the earliest document, as the schedule would be.
-    totals = totals.crossJoin(F.broadcast(first_doc)).where(F.col("run_date") >= F.col("_first")).drop("_first")
-    return edges, bounds, totals
-
-
 def backfill_long(docs: DataFrame) -> DataFrame:
     """The long snapshot as it would have been stored at every month end."""
-    edges, bounds, totals = _monthly_inputs(docs)
-    names = cumulative_counts(edges.select(NAME, PROJECT, "_month"), [NAME], bounds, "project_count").select(
-        F.lit("name").alias("metric_level"), F.col(NAME).alias("dependency_id"), "run_date", "project_count")
-    versions = cumulative_counts(
-        edges.where(F.col(VERSION).isNotNull()).select(NAME, VERSION, PROJECT, "_month"),
-        [NAME, VERSION], bounds, "project_count",
-    ).select(F.lit("version").alias("metric_level"), versioned_id(NAME, VERSION).alias("dependency_id"),
-             "run_date", "project_count")
-    ranked = percent_rank_by_count(names.unionByName(versions), "project_count", "percentile_rank",
-                                   ["run_date", "metric_level"], few_groups=False)
-    return ranked.join(F.broadcast(totals), "run_date").select(
+    first, last = _first_months(docs, F.col(VERSION))
+    names = _name_spans(first, last, "project_count").select(
+        F.lit("name").alias("metric_level"), F.col(NAME).alias("dependency_id"), "project_count", "_from", "_to")
+    versions = count_spans(first.where(F.col(VERSION).isNotNull()), [NAME, VERSION], last, "project_count").select(
+        F.lit("version").alias("metric_level"), versioned_id(NAME, VERSION).alias("dependency_id"), "project_count", "_from", "_to")
+    counts = each_month_end(names.unionByName(versions).checkpoint())
+    ranked = percent_rank_by_count(counts, "project_count", "percentile_rank", ["run_date", "metric_level"], few_groups=False)
+    return ranked.join(F.broadcast(_total_counts(first, last)), "run_date").select(
         "metric_level", "dependency_id", "project_count", "total_project_count",
         safe_share("project_count", "total_project_count").alias("relative_distribution"),
         "percentile_rank", "run_date")

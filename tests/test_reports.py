@@ -45,3 +45,8 @@ def test_quality_report_shuffles_digests(spark, data_dir):
 def test_wide_backfill_shuffles_no_row_per_month(spark, data_dir):
     docs = read_sbom_documents(spark, f"{data_dir}/sf0.001/sbom_documents.parquet")
     assert not any("run_date" in keys for keys in _shuffle_keys(backfill_wide(docs)))
+
+
+def test_long_backfill_shuffles_no_row_per_month(spark, data_dir):
+    docs = read_sbom_documents(spark, f"{data_dir}/sf0.001/sbom_documents.parquet")
+    assert not any("run_date" in keys for keys in _shuffle_keys(backfill_long(docs)))
