@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depadopt.functions import fill_unknown_version, safe_share
@@ -12,14 +12,7 @@ from depadopt.operators.project_documents import current_documents, project_docu
 from depadopt.sources.documents import read_sbom_documents
 from depadopt.sources.history import read_wide_history
 from depadopt.sources.requests import read_requests, requested_names, requested_pairs
-from depadopt.storage import table_path, work_dir
-
-
-def _stored(df: DataFrame, name: str) -> DataFrame:
-    """Small rows per document, written once so that the documents are not read again for each use."""
-    target = work_dir(df.sparkSession, name)
-    df.write.parquet(target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
+from depadopt.storage import stored, table_path
 
 
 def projects_using(docs: DataFrame, pairs: DataFrame, names: DataFrame) -> DataFrame:
@@ -39,25 +32,38 @@ def projects_using(docs: DataFrame, pairs: DataFrame, names: DataFrame) -> DataF
             .groupBy(NAME, VERSION, PROJECT).agg(F.max("loaded_at").alias("last_loaded_at")))
 
 
+def _package_key(package: Column) -> Column:
+    """Name and version as one string, which sets of packages compare faster than structs: length of the name, name, version."""
+    name, version = package["name"], package["versionInfo"]
+    return F.concat(F.length(name).cast("string"), F.lit(":"), name, F.coalesce(F.concat(F.lit("@"), version), F.lit("")))
+
+
+def _of_package_key(key: Column) -> tuple[Column, Column]:
+    """Name and version of a ``_package_key``; the version is NULL if there was none."""
+    length = F.substring_index(key, ":", 1)
+    start, size = F.length(length) + 2, length.cast("int")
+    rest = F.substr(key, start + size)
+    return F.substr(key, start, size), F.when(rest != "", F.substr(rest, F.lit(2)))
+
+
 def dependency_changes(docs: DataFrame, documents: DataFrame) -> DataFrame:
     """Packages that each document of a project has ``added`` to or ``removed`` from the one before.
 
     ``documents`` are the ``project_documents`` of ``docs``. Every document
-    hands its distinct (name, version) pairs to itself and to its successor;
-    pairs that arrive from one side only are changes.
+    meets the one before it, both with their whole list of distinct packages,
+    so that only changes become rows.
     """
     steps = with_previous(documents).where("previous_id is not null").select(PROJECT, "doc_id", "loaded_at", "previous_id")
-    sides = steps.select(F.explode(F.array(
-        F.struct(F.col("doc_id").alias("source_id"), "doc_id", F.lit(True).alias("later")),
-        F.struct(F.col("previous_id").alias("source_id"), "doc_id", F.lit(False).alias("later")))).alias("s")).select("s.*")
-    listed = docs.select(F.col("doc_id").alias("source_id"), F.array_distinct(F.transform(
-        F.filter("sbom.packages", lambda p: p["name"].isNotNull()),
-        lambda p: F.struct(p["name"].alias(NAME), p["versionInfo"].alias(VERSION)))).alias("packages"))
-    changed = (listed.join(sides, "source_id").select("doc_id", "later", F.explode("packages").alias("p"))
-               .groupBy("doc_id", F.col("p")[NAME].alias(NAME), F.col("p")[VERSION].alias(VERSION))
-               .agg(F.bool_or("later").alias("now"), F.bool_or(~F.col("later")).alias("before")).where("now <> before"))
-    return changed.join(steps, "doc_id").select(
-        PROJECT, "doc_id", "loaded_at", NAME, VERSION, F.when(F.col("now"), "added").otherwise("removed").alias("change"))
+    listed = docs.select("doc_id", F.array_distinct(F.transform(
+        F.filter("sbom.packages", lambda p: p["name"].isNotNull()), _package_key)).alias("packages"))
+    both = (steps.join(listed, "doc_id").withColumnRenamed("packages", "now")
+            .join(listed.select(F.col("doc_id").alias("previous_id"), F.col("packages").alias("before")), "previous_id"))
+    changes = F.concat(
+        F.transform(F.array_except("now", "before"), lambda p: F.struct(p.alias("key"), F.lit("added").alias("change"))),
+        F.transform(F.array_except("before", "now"), lambda p: F.struct(p.alias("key"), F.lit("removed").alias("change"))))
+    changed = both.select(PROJECT, "doc_id", "loaded_at", F.explode(changes).alias("p"))
+    name, version = _of_package_key(F.col("p.key"))
+    return changed.select(PROJECT, "doc_id", "loaded_at", name.alias(NAME), version.alias(VERSION), "p.change")
 
 
 def current_usage(docs: DataFrame, documents: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ def _docs(spark: SparkSession, tables_dir: str, full: bool = False) -> DataFrame
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stored(project_documents(_docs(spark, tables_dir, full=True)), "project_documents")
+    return stored(project_documents(_docs(spark, tables_dir, full=True)), "project_documents")
 
 
 def projects_using_requested_job(spark: SparkSession, tables_dir: str) -> DataFrame:

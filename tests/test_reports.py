@@ -2,12 +2,16 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from depadopt.operators.project_documents import project_documents
 from depadopt.plans.backfill import backfill_long, backfill_wide
 from depadopt.plans.corpus_reports import case_variant_names, sbom_quality_report
 from depadopt.plans.lookups import export_json, read_json_lines
+from depadopt.plans.project_reports import dependency_changes
 from depadopt.plans.snapshots import usage_of
 from depadopt.sources.documents import read_sbom_documents
-from tests.helpers import edges_docs, rows
+from tests.helpers import docs_frame, edges_docs, rows
 
 
 def _plan(df):
@@ -50,3 +54,17 @@ def test_wide_backfill_shuffles_no_row_per_month(spark, data_dir):
 def test_long_backfill_shuffles_no_row_per_month(spark, data_dir):
     docs = read_sbom_documents(spark, f"{data_dir}/sf0.001/sbom_documents.parquet")
     assert not any("run_date" in keys for keys in _shuffle_keys(backfill_long(docs)))
+
+
+
+def test_changes_shuffle_documents_not_packages(spark, data_dir):
+    docs = read_sbom_documents(spark, f"{data_dir}/sf0.001/sbom_documents.parquet", True)
+    keys = _shuffle_keys(dependency_changes(docs, project_documents(docs)))
+    assert keys and not any("dependency_name" in k or "_groupingexpression" in k for k in keys)
+
+
+def test_changes_keep_odd_names_and_versions(spark):
+    listed = [("3:é@1", "2"), ("a", None), ("b", ""), ("c@1", None), ("", "1")], [("3:é@1", "2"), ("a", ""), ("b", None), ("c", "1"), ("", None)]
+    docs = docs_frame(spark, [("p", packages) for packages in listed]).withColumn("loaded_at", F.timestamp_seconds("doc_id"))
+    found = dependency_changes(docs, project_documents(docs)).select("dependency_name", "dependency_version", "change")
+    assert {tuple(r) for r in found.collect()} == {(*p, "added") for p in listed[1][1:]} | {(*p, "removed") for p in listed[0][1:]}
