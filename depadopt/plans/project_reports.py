@@ -15,21 +15,28 @@ from depadopt.sources.requests import read_requests, requested_names, requested_
 from depadopt.storage import stored, table_path
 
 
+#: Tasks among which the packages of one requested name are spread, by project.
+SPREAD = 32
+
+
 def projects_using(docs: DataFrame, pairs: DataFrame, names: DataFrame) -> DataFrame:
     """Which projects list a requested (name, version) of ``pairs`` or any version of a name in ``names``, and when last.
 
     Both kinds of requests are matched in one read: a package row takes the
     requests for its name, NULL standing for any version. A NULL version is
-    ``(unknown)``. Rows are reduced to one per package and project where they
-    are read, so a package that most projects use is spread over all tasks.
+    ``(unknown)``. A name that most projects use would fill one task, so each
+    name is matched in ``SPREAD`` parts, and all rows of a project are in one.
+    The merge join deals rows by part, so that each task reduces its own parts
+    only; where rows are read, a task would hold nearly every package that it reads.
     """
     wanted = (pairs.select(NAME, VERSION).unionByName(names.select(NAME, F.lit(None).cast("string").alias(VERSION)))
-              .groupBy(NAME).agg(F.collect_set(VERSION).alias("versions"), F.bool_or(F.col(VERSION).isNull()).alias("any_version")))
+              .groupBy(NAME).agg(F.collect_set(VERSION).alias("versions"), F.bool_or(F.col(VERSION).isNull()).alias("any_version"))
+              .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
     usage = (flatten_edges(docs, "loaded_at").where(F.col(PROJECT).isNotNull())
-             .select(NAME, fill_unknown_version(VERSION).alias(VERSION), PROJECT, "loaded_at"))
+             .select(NAME, fill_unknown_version(VERSION).alias(VERSION), PROJECT, "loaded_at", F.pmod(F.hash(PROJECT), F.lit(SPREAD)).alias("part")))
     asked = F.col("any_version") | F.array_contains("versions", F.col(VERSION))
-    return (usage.join(wanted, NAME).where(asked)
-            .groupBy(NAME, VERSION, PROJECT).agg(F.max("loaded_at").alias("last_loaded_at")))
+    return (usage.join(wanted.hint("merge"), [NAME, "part"]).where(asked)
+            .groupBy(NAME, "part", VERSION, PROJECT).agg(F.max("loaded_at").alias("last_loaded_at")).drop("part"))
 
 
 def _package_key(package: Column) -> Column:

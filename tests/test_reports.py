@@ -8,7 +8,7 @@ from depadopt.operators.project_documents import project_documents
 from depadopt.plans.backfill import backfill_long, backfill_wide
 from depadopt.plans.corpus_reports import case_variant_names, sbom_quality_report
 from depadopt.plans.lookups import export_json, read_json_lines
-from depadopt.plans.project_reports import dependency_changes
+from depadopt.plans.project_reports import dependency_changes, projects_using
 from depadopt.plans.snapshots import usage_of
 from depadopt.sources.documents import read_sbom_documents
 from tests.helpers import docs_frame, edges_docs, rows
@@ -56,6 +56,17 @@ def test_long_backfill_shuffles_no_row_per_month(spark, data_dir):
     assert not any("run_date" in keys for keys in _shuffle_keys(backfill_long(docs)))
 
 
+def test_requested_names_are_matched_in_parts(spark):
+    docs = edges_docs(spark, [(f"p{i}", "lib", str(i % 2)) for i in range(50)] + [(None, "lib", "1"), ("p1", "other", None)])
+    pairs = spark.createDataFrame([("lib", "1"), ("other", "(unknown)")], "dependency_name string, dependency_version string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        used = projects_using(docs, pairs, pairs.select("dependency_name").limit(0))
+        assert used.count() == 26 and ["dependency_name", "part"] in _shuffle_keys(used)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
 
 def test_changes_shuffle_documents_not_packages(spark, data_dir):
     docs = read_sbom_documents(spark, f"{data_dir}/sf0.001/sbom_documents.parquet", True)
