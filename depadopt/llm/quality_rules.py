@@ -1,15 +1,18 @@
 """Quality rules: fixed limits on text statistics, and an isolation forest for what no limit names.
 
 Random splits on the statistics isolate unusual documents after few steps. The
-forest is grown on documents labelled good, so that it knows what is usual, and
+forest counts all documents labelled good, so that it knows what is usual, and
 splits the whole range that all labelled documents span, so that a common kind
 of junk is isolated as fast as a rare one. The labels of both kinds then set the
-anomaly score from which a document is rejected.
+anomaly score from which a document is rejected. Spark counts the labelled
+documents in the cells of the forest and at each score; only these counts, whose
+number does not depend on the documents, reach the driver.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depadopt.llm.linear_model import labelled_sample
+from depadopt.llm.tables import stored
 from depadopt.storage import table_path
 
-MAX_EXAMPLES = 20_000
 TREES, TREE_ROWS = 200, 256
 #: Largest share of the good examples that the forest may reject.
 LOSS = 0.002
+#: Steps from 0 to 1 at which the limit of the anomaly can lie.
+STEPS = 1 << 16
 WINDOW = 8
 MIN_WORDS, REPEATED_PERCENT = 20, 30
 
@@ -95,7 +99,7 @@ def rule_values(counts: np.ndarray) -> np.ndarray:
         10 * np.array([symbols / words, lines / words, capitals / chars, marks / words]))])
 
 
-def usual_depth(rows: np.ndarray | int) -> np.ndarray:
+def usual_depth(rows: np.ndarray | float) -> np.ndarray:
     """Mean number of random splits that isolate one of ``rows`` rows."""
     n = np.maximum(np.asarray(rows, np.float64), 2)
     return np.where(np.asarray(rows) > 1, 2 * (np.log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n, 0.0)
@@ -111,6 +115,8 @@ class IsolationForest:
 
     def scores(self, values: np.ndarray) -> np.ndarray:
         """Anomaly from 0 to 1 per row: 0.5 for rows isolated after the usual number of splits, higher after fewer."""
+        if len(values) > 1000:
+            return np.concatenate([self.scores(values[i:i + 1000]) for i in range(0, len(values), 1000)])
         trees, row = np.arange(len(self.feature)), np.arange(len(values))[:, None]
         node = np.zeros((len(values), len(trees)), np.int64)
         while True:
@@ -122,26 +128,57 @@ class IsolationForest:
             node = np.where(inner, 2 * node + 1 + right, node)
 
 
-def grow_forest(usual: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = TREES, rows: int = TREE_ROWS) -> IsolationForest:
-    """Every tree splits the space from ``low`` to ``high`` at random until its own random ``rows`` of ``usual`` are apart."""
+def random_splits(low: np.ndarray, high: np.ndarray, trees: int = TREES, rows: int = TREE_ROWS) -> tuple[np.ndarray, np.ndarray]:
+    """Feature and place of every split of whole trees that part the space from ``low`` to ``high`` at random."""
     random = np.random.Generator(np.random.PCG64(11))
-    levels = int(np.ceil(np.log2(rows)))
-    feature = np.full((trees, 2 ** (levels + 1) - 1), -1)
-    split, depth = np.zeros(feature.shape), np.zeros(feature.shape)
-    for tree in range(trees):
-        todo = [(0, 0, usual[random.permutation(len(usual))[:rows]], low, high)]
-        while todo:
-            node, level, part, low_here, high_here = todo.pop()
-            if level == levels or len(part) < 2:
-                depth[tree, node] = level + usual_depth(len(part))
-                continue
-            f = random.integers(len(low))
-            at = random.uniform(low_here[f], high_here[f])
-            feature[tree, node], split[tree, node] = f, at
-            above, edge = part[:, f] >= at, np.arange(len(low)) == f
-            todo += [(2 * node + 1, level + 1, part[~above], low_here, np.where(edge, at, high_here)),
-                     (2 * node + 2, level + 1, part[above], np.where(edge, at, low_here), high_here)]
-    return IsolationForest(feature, split, depth)
+    inner = 2 ** int(np.ceil(np.log2(rows))) - 1
+    feature, split = random.integers(len(low), size=(trees, inner)), np.zeros((trees, inner))
+    lows, highs = (np.broadcast_to(side, (trees, 2 * inner + 1, len(low))).copy() for side in (low, high))
+    tree = np.arange(trees)
+    for node in range(inner):
+        f = feature[:, node]
+        at = split[:, node] = random.uniform(lows[tree, node, f], highs[tree, node, f])
+        for child in (2 * node + 1, 2 * node + 2):
+            lows[:, child], highs[:, child] = lows[:, node], highs[:, node]
+        highs[tree, 2 * node + 1, f] = lows[tree, 2 * node + 2, f] = at
+    return feature, split
+
+
+def count_cells(values: np.ndarray, feature: np.ndarray, split: np.ndarray) -> np.ndarray:
+    """How many rows end in each of the last cells of every tree."""
+    trees, inner = feature.shape
+    counts = np.zeros(trees * (inner + 1), np.int64)
+    for at in range(0, len(values), 1000):
+        part = values[at:at + 1000]
+        row, tree, node = np.arange(len(part))[:, None], np.arange(trees), np.zeros((len(part), trees), np.int64)
+        while node[0, 0] < inner:
+            node = 2 * node + 1 + (part[row, feature[tree, node]] >= split[tree, node])
+        counts += np.bincount((tree * (inner + 1) + node - inner).ravel(), minlength=len(counts))
+    return counts.reshape(trees, inner + 1)
+
+
+def forest_of(feature: np.ndarray, split: np.ndarray, cells: np.ndarray, rows: int = TREE_ROWS) -> IsolationForest:
+    """Trees whose depths are the mean over all ways to draw ``rows`` of the counted rows and split until they are apart.
+
+    A split is needed if at least two of the drawn rows share its cell; their
+    number follows a Poisson distribution.
+    """
+    trees, inner = feature.shape
+    counts = np.concatenate([np.zeros((trees, inner)), cells], axis=1)
+    for node in reversed(range(inner)):
+        counts[:, node] = counts[:, 2 * node + 1] + counts[:, 2 * node + 2]
+    counts *= min(1.0, rows / max(1, counts[0, 0]))
+    depth, needed = np.zeros(counts.shape), 1 - np.exp(-counts) * (1 + counts)
+    for node in range(inner):
+        depth[:, 2 * node + 1] = depth[:, 2 * node + 2] = depth[:, node] + needed[:, node]
+    last = lambda splits, value: np.concatenate([splits, np.full((trees, inner + 1), value, splits.dtype)], axis=1)
+    return IsolationForest(last(feature, -1), last(split, 0), depth + usual_depth(counts))
+
+
+def grow_forest(usual: np.ndarray, low: np.ndarray, high: np.ndarray, trees: int = TREES, rows: int = TREE_ROWS) -> IsolationForest:
+    """The forest of ``usual`` rows that are at hand."""
+    splits = random_splits(low, high, trees, rows)
+    return forest_of(*splits, count_cells(usual, *splits), rows)
 
 
 @dataclass(frozen=True)
@@ -151,31 +188,61 @@ class QualityRules:
     limit: float
 
 
-def calibrate(scores: np.ndarray, good: np.ndarray, loss: float = LOSS) -> float:
-    """The limit that rejects the most bad examples less good ones, among those that reject at most ``loss`` of the good."""
-    levels = np.unique(scores)
-    best, limit = 0, np.inf
-    for at in (levels[:-1] + levels[1:]) / 2:
-        lost = int((scores[good] > at).sum())
-        gain = int((scores[~good] > at).sum()) - lost
-        if lost <= loss * good.sum() and gain > best:
-            best, limit = gain, at
-    return float(limit)
+def calibrate(steps: np.ndarray, good: np.ndarray, bad: np.ndarray, loss: float = LOSS) -> float:
+    """The limit that rejects the most bad examples less good ones, among those that reject at most ``loss`` of the good.
+
+    ``good`` and ``bad`` count the examples at each of the ascending ``steps``;
+    an example at step k scores at most k / ``STEPS``, and more than the step before.
+    """
+    lost, caught = (n.sum() - np.cumsum(n)[:-1] for n in (good, bad))
+    gain = np.where(lost <= loss * good.sum(), caught - lost, 0)
+    if not (gain > 0).any():
+        return np.inf
+    best = int(gain.argmax())
+    return float((steps[best] + steps[best + 1] - 1) / 2 / STEPS)
 
 
-def fit_rules(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> QualityRules:
-    """Grow and calibrate the forest on at most ``max_examples`` labelled documents (``labels``: doc_id, quality).
+def fit_rules(docs: DataFrame, labels: DataFrame) -> QualityRules:
+    """Grow and calibrate the forest on all labelled documents (``labels``: doc_id, quality) that pass the fixed limits.
 
-    Without any that are good and pass the fixed limits, the forest rejects nothing.
+    Without any that are good, the forest rejects nothing.
     """
-    rows = (labelled_sample(docs, labels, "quality", max_examples)
-            .select("doc_id", "label", text_statistics(F.col("text")).alias("s")).select("doc_id", "label", "s.*")
-            .where(~fails_limits()).toPandas().sort_values(["doc_id", "label", *COUNTS]))
-    values, good = rule_values(rows[COUNTS].to_numpy(np.int64)), rows["label"].to_numpy() == 1
-    if not good.any():
+
+    @F.arrow_udf("array<double>")
+    def valued(*counts: pa.Array) -> pa.Array:
+        return pa.array(list(rule_values(np.column_stack([c.to_numpy(zero_copy_only=False) for c in counts]))), pa.list_(pa.float64()))
+
+    marked = labels.where(F.col("quality").isNotNull()).select("doc_id", (F.col("quality").cast("int") == 1).alias("good"))
+    rows = stored(docs.select("doc_id", text_statistics(F.col("text")).alias("s")).join(marked, "doc_id").select("good", "s.*")
+                  .where(~fails_limits()).select("good", valued(*COUNTS).alias("v")), "labelled")
+    sides = [side(F.col("v")[i]) for side in (F.min, F.max) for i in range(5)]
+    n_good, *ends = rows.agg(F.count_if("good"), *sides).first()
+    if not n_good:
         return QualityRules(grow_forest(np.zeros((0, 5)), np.zeros(5), np.zeros(5)), np.inf)
-    forest = grow_forest(values[good], values.min(axis=0), values.max(axis=0))
-    return QualityRules(forest, calibrate(forest.scores(values), good))
+    splits = random_splits(np.array(ends[:5]), np.array(ends[5:]))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = sum(count_cells(matrix(b.column("v")), *splits).ravel() for b in batches)
+        found = np.flatnonzero(cells)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.atleast_1d(cells)[found])], ["cell", "n"])
+
+    cells = np.zeros((len(splits[0]), splits[0].shape[1] + 1), np.int64)
+    sums = rows.where("good").select("v").mapInArrow(counted, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    cells.ravel()[sums["cell"].to_numpy()] = sums["n"].to_numpy()
+    forest = forest_of(*splits, cells)
+
+    @F.arrow_udf("int")
+    def step(values: pa.Array) -> pa.Array:
+        return pa.array(np.ceil(forest.scores(matrix(values)) * STEPS).astype(np.int32))
+
+    scored = (rows.select("good", step("v").alias("step")).groupBy("step")
+              .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas().sort_values("step"))
+    return QualityRules(forest, calibrate(*(scored[c].to_numpy(np.int64) for c in ("step", "good", "bad"))))
+
+
+def matrix(values: pa.Array) -> np.ndarray:
+    """The ``rule_values`` of a column of arrays."""
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(-1, 5)
 
 
 def fails_limits() -> Column:
@@ -193,8 +260,7 @@ def apply_rules(docs: DataFrame, rules: QualityRules) -> DataFrame:
     @F.arrow_udf("double")
     def anomaly(*counts: pa.Array) -> pa.Array:
         values = rule_values(np.column_stack([c.to_numpy(zero_copy_only=False) for c in counts]))
-        parts = [rules.forest.scores(values[i:i + 1000]) for i in range(0, len(values), 1000)]
-        return pa.array(np.concatenate([*parts, np.empty(0)]))
+        return pa.array(rules.forest.scores(values))
 
     new = [*COUNTS, "base_failed", "anomaly", "kept"]
     rest = [c for c in docs.columns if c not in new]

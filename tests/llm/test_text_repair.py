@@ -151,3 +151,10 @@ def test_forest_isolates_far_points_fast():
     forest = quality_rules.grow_forest(usual, np.full(3, -10.0), np.full(3, 10.0))
     near, far = forest.scores(np.array([[0.0, 0, 0], [9, 9, 9]]))
     assert near < 0.5 < 0.7 < far
+
+
+def test_forest_counts_every_usual_row():
+    usual = np.random.Generator(np.random.PCG64(2)).normal(size=(1500, 3))
+    points = np.random.Generator(np.random.PCG64(3)).normal(size=(50, 3))
+    once, thrice = (quality_rules.grow_forest(rows, np.full(3, -9.0), np.full(3, 9.0)) for rows in (usual, np.concatenate([usual[::-1]] * 3)))
+    assert np.allclose(once.scores(points), thrice.scores(points), atol=1e-12)
