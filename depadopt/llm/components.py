@@ -11,7 +11,7 @@ from depadopt.llm.tables import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
 
-    Alternates two steps until nothing changes: every node hands its smallest
+    Alternates two steps until only stars are left: every node hands its smallest
     neighbour to its larger neighbours, then to its smaller ones. Both only
     need the smallest neighbour per node, an aggregate that is combined before
     the shuffle, so a node with very many links is no burden. The links shrink
@@ -19,7 +19,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
-    state = None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
@@ -29,9 +28,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = larger.join(least, "a")
         links = stored(smaller.select(F.col("b").alias("a"), F.col("least").alias("b"))
                        .union(least).where("a <> b").distinct(), "links")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+            links.select("b", F.lit(0), F.lit(1)))
+        ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if ends.where("up + down > 1").count() == 0:  # each node is either a centre or linked with one centre
             break
-        state = now
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select("b", "b").distinct())

@@ -2,11 +2,12 @@
 
 1. Every text becomes the set of its distinct runs of five words. Texts with
    equal sets form a class, a node from here on, represented by its first document.
-2. Classes whose signatures agree in a whole band share a bucket. In each
-   bucket all members are compared with one hub after another, which is linear
-   in the bucket. Where the verified links leave several components in a bucket, an
-   exact filter on the rarest shingles finds the pairs across components that
-   can still be similar, so no link is lost and no group is paired with itself.
+2. Classes whose signatures agree in a whole band share a bucket. Every class is
+   compared with one hub only: of the classes that head its buckets, the one that
+   shares bands with the most others. Where the verified links leave several components
+   in a bucket, an exact filter on the rarest shingles finds the pairs across
+   components that can still be similar, so no link is lost and no group is
+   paired with itself.
 3. A candidate's signatures are compared batch by batch. After each batch the
    pair is dropped if the chance that its similarity reaches the threshold,
    given the agreements so far, is below the chosen miss probability.
@@ -31,8 +32,6 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
 BATCH = 20
 MISS = 1e-6
-#: How many members of each bucket all others are compared with, per round.
-HUBS = (1, 8, 8)
 BROADCAST_IDS = 2_000_000
 
 _SEEDS = np.random.Generator(np.random.PCG64(99)).integers(1, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64)
@@ -149,73 +148,61 @@ def verified_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 
 def pairs_across_components(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Every pair (a, b) of different components in ``placed`` (node, component) that may reach the threshold.
-
-    Two sets that similar share one of their rarest shingles: of n, the
-    n + 1 - percent * n / 100 rarest are enough. A shingle's documents outside
-    its largest component are paired with those of its other components, if
-    the shingles that follow it in both sets could still suffice when it is
-    the first that they share.
+    """Every pair (a, b) of different components in ``placed`` (node, component, hub) that may reach the threshold.
+
+    Sets of n and m shingles are similar if they differ in at most
+    (100 - percent) / (100 + percent) * (n + m) of them. Nodes with the same hub
+    are described by what they do not have in common with it, all others by
+    their shingles. How much two such descriptions must share follows from their
+    sizes, and it is more than nothing: both nodes would be linked with the hub
+    otherwise. So similar nodes share one of their rarest items. An item's
+    nodes outside its largest component are paired with those of its other
+    components, if the items that follow it in both could still suffice when
+    it is the first that they share.
     """
-    shingles = sets.select("node", F.size("s").alias("n"), F.explode("s").alias("shingle"))
-    common = shingles.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
-    doc = Window.partitionBy("node")
-    rare = (shingles.join(common, "shingle")
-            # Shingles of a single document come first of all and match nothing.
-            .select("node", "n", "shingle", (F.row_number().over(doc.orderBy("documents", "shingle"))
-                                               + F.col("n") - F.count("*").over(doc)).alias("at"))
-            .where(F.col("at") <= F.floor(F.col("n") * (100 - percent) / 100) + 1)
-            .join(placed, "node").select("shingle", "node", "component", "n", (F.col("n") - F.col("at") + 1).alias("left")))
-    rare = stored(rare, "rare")
-    parts = rare.groupBy("shingle", "component").agg(F.count("*").alias("documents"))
-    top = (parts.groupBy("shingle").agg(F.max(F.struct("documents", "component")).alias("top"), F.count("*").alias("k"))
-           .where("k > 1").select("shingle", F.col("top.component").alias("top")))
-    split = rare.join(top, "shingle")
-    outside = split.where("component <> top").select("shingle", F.col("node").alias("a"), F.col("component").alias("a_component"),
-                                                      F.col("n").alias("a_n"), F.col("left").alias("a_left"))
-    others = split.select("shingle", F.col("node").alias("b"), "component", "top", "n", "left")
-    enough = F.least("a_left", "left") * (100 + percent) >= percent * (F.col("a_n") + F.col("n"))
-    return (outside.join(others, "shingle").where("a_component <> component and (component = top or a < b)").where(enough)
+    hub_sets = sets.select(F.col("node").alias("hub"), F.col("s").alias("h"))
+    apart = F.concat(F.array_except("s", "h"), F.array_except("h", "s"))
+    described = (placed.join(sets, "node").join(hub_sets, "hub").select(
+        "node", "component", "hub", F.size("s").alias("n"),
+        F.explode(F.array(F.struct(F.lit(None).cast("long").alias("origin"), F.col("s").alias("d")),
+                          F.struct(F.col("hub").alias("origin"), apart.alias("d")))).alias("by"))
+        .select("node", "component", "hub", "n", F.coalesce("by.origin", F.lit(-1)).alias("origin"),
+                F.size("by.d").alias("size"), F.explode("by.d").alias("item")))
+    described = stored(described, "described")
+    item = ["origin", "item"]
+    common = described.groupBy(*item).agg(F.count("*").alias("nodes")).where("nodes > 1")
+    of_node = Window.partitionBy("node", "origin")
+    # Items of a single node come first of all and match nothing.
+    at = F.row_number().over(of_node.orderBy("nodes", "item")) + F.col("size") - F.count("*").over(of_node)
+    rare = stored(described.join(common, item).withColumn("left", F.col("size") - at + 1)
+                  .where(F.col("left") * percent >= F.col("size") * percent - F.col("n") * (100 - percent)).drop("nodes"), "rare")
+    parts = rare.groupBy(*item, "component").agg(F.count("*").alias("nodes"))
+    top = (parts.groupBy(*item).agg(F.max(F.struct("nodes", "component")).alias("top"), F.count("*").alias("k"))
+           .where("k > 1").select(*item, F.col("top.component").alias("top")))
+    split = rare.join(top, item)
+    outside = split.where("component <> top").select(
+        *item, F.col("node").alias("a"), *[F.col(c).alias(f"a_{c}") for c in ("component", "hub", "n", "size", "left")])
+    others = split.withColumnRenamed("node", "b")
+    enough = (2 * F.least("a_left", "left") * (100 + percent)
+              >= (F.col("a_size") + F.col("size")) * (100 + percent) - (F.col("a_n") + F.col("n")) * (100 - percent))
+    return (outside.join(others, item).where("a_component <> component and (component = top or a < b)")
+            .where("origin >= 0 or a_hub <> hub").where(enough)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def links_in_buckets(docs: DataFrame, classes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Links between classes that share a band, and (band, key, node, component) of all that do.
+def buckets_and_hubs(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(band, key, node) of all classes that share a band with others, and one hub (a, b) for each that heads not all its buckets.
 
-    In every round each bucket compares its members with a few hubs. What differs
-    least from the rest of a group shares the most bands with it, so it comes
-    first and links the most texts; later hubs are among those not linked yet,
-    the others of a round chosen by hash, so that large subgroups get one.
-    A round is linear in the buckets, and rounds end with the first that finds
-    no link. What the rounds of ``HUBS`` leave open is decided by
-    ``pairs_across_components``.
+    What differs least from the rest of a group shares the most bands with it,
+    so it heads the group's buckets and links the most texts.
     """
     rows = classes.select("node", F.posexplode("bands").alias("band", "key"))
     bucket = ["band", "key"]
     members = rows.join(rows.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1"), bucket)
     members = stored(members.join(members.groupBy("node").agg(F.sum("n").alias("weight")), "node").drop("n"), "buckets")
-    placed = members.withColumn("component", F.col("node"))
-    left, links = placed, None
-    for count in HUBS:
-        chosen = F.array(F.max(F.struct("weight", "node"))["node"],
-                         *[F.max_by("node", F.xxhash64("node", F.lit(i))) for i in range(1, count)])
-        hubs = stored(left.groupBy(*bucket).agg(chosen.alias("hubs"))
-                      .select(*bucket, F.explode(F.array_distinct("hubs")).alias("hub"))
-                      .join(placed.select(*bucket, F.col("node").alias("hub"), F.col("component").alias("hub_component")), [*bucket, "hub"]),
-                      "hubs")
-        stars = placed.join(hubs, bucket).where("component <> hub_component").select(
-            F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
-        likely = likely_pairs(stars, classes, percent)
-        sets = sets_of(docs, classes, likely.select(F.col("a").alias("node")).union(likely.select("b")))
-        fresh = stored(verified_links(likely, sets, percent), "verified")
-        links = fresh if links is None else links.union(fresh)
-        if fresh.isEmpty():
-            break
-        found = connected_components(links)
-        placed = stored(members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
-        done = placed.join(hubs.select(*bucket, F.col("hub").alias("node")), [*bucket, "node"]).select(*bucket, "component")
-        left = left.drop("component").join(placed, [*bucket, "node", "weight"]).join(done, [*bucket, "component"], "left_anti")
-    return links, placed.drop("weight")
+    heads = members.groupBy(*bucket).agg(F.max(F.struct("weight", "node")).alias("head"))
+    hubs = members.join(heads, bucket).where("node <> head.node").groupBy("node").agg(F.max("head").alias("head"))
+    return members.drop("weight"), stored(hubs.select(F.col("node").alias("a"), F.col("head.node").alias("b")), "hubs")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -239,15 +226,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                      .agg(F.min(F.struct(*order, "bands", "signature")).alias("m"))
                      .select(*key, "m.*").drop("unnamed").withColumn("node", F.monotonically_increasing_id()), "classes")
 
-    links, placed = links_in_buckets(docs, classes, percent)
-    found = connected_components(links)
-    bucket = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = stored(placed.join(bucket.where("low < high"), ["band", "key"]).select("node", "component").distinct(), "placed")
-    sets = sets_of(docs, classes, placed.select("node"))
+    members, hubs = buckets_and_hubs(classes)
+    sets = sets_of(docs, classes, members.select("node"))
+    near_hub = likely_pairs(hubs, classes, percent)
+    found = connected_components(verified_links(near_hub, sets, percent))
+    placed = stored(members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
+    mixed = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    placed = (placed.join(mixed, ["band", "key"]).select("node", "component").distinct()
+              .join(near_hub.select(F.col("a").alias("node"), F.col("b").alias("hub")), "node", "left")
+              .withColumn("hub", F.coalesce("hub", "node")))
     rest = likely_pairs(pairs_across_components(placed, sets, percent), classes, percent)
     more = stored(verified_links(rest, sets, percent), "verified")
     if not more.isEmpty():
-        found = connected_components(links.union(more))
+        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     named = stored(classes.select(*key, "node", F.struct(*order).alias("row")).join(found, "node", "left")
                    .select(*key, "row", F.coalesce("component", "node").alias("component")), "named")
