@@ -10,11 +10,13 @@ alone leaves them apart.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import hashlib
 import json
 import os
 import re
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -212,6 +214,19 @@ def encoder_for(definition: str) -> TrieEncoder:
     return _encoders[definition]
 
 
+def forget_encoders() -> None:
+    """Drop this process's encoders and hand their memory back to the system.
+
+    The C library keeps what it frees between blocks still in use. Python
+    workers outlive their task, so without the last step an executor would be
+    short of that memory in all later ones.
+    """
+    _encoders.clear()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _encode_texts(encoder: TrieEncoder, texts: pa.Array) -> pa.Array:
     rows = []
     gc.disable()  # tries and tables of words are many small objects without cycles
@@ -247,7 +262,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, keep_words: bool = Tr
                 yield _encode_texts(encoder, texts)
         finally:
             if not keep_words:
-                _encoders.clear()
+                del encoder
+                forget_encoders()
 
     new = ["n_tokens", "ids_sha256", "decoded_sha256"]
     return (docs.select(*[c for c in docs.columns if c not in new], F.arrow_udf(encoded, ENCODED)("text").alias("_encoded"))
