Nightly run (nightly_metrics_refresh): count names and projects once for both models

Symptom: nightly_metrics_refresh read the package usage six times. Both models counted names and projects for themselves, and the version count of the wide model shuffled every (name, version, project) triple.
Evidence: a run over 0.10 GB counted 20.9 million rows read, 658 MB of shuffle and 0.40 GB of disk besides the output.
Fix: the first model that needs the name counts and the project total stores them with the run, and the other reads them. Versions are counted before the shuffle; only the (unknown) bucket, where a project can occur twice, is still made distinct by project.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1278 -> 814 s, shuffle 7.66 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.71 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6139 -> 3513 s, shuffle 50.87 -> 30.93 GB, spill 0.00 -> 0.00 GB, read 30.30 -> 22.58 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1342 -> 824 s, shuffle 7.66 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 3.71 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depadopt.functions import fill_unknown_version
+from depadopt.functions.columns import UNKNOWN_VERSION
 
 NAME = "dependency_name"
 VERSION = "dependency_version"
@@ -49,9 +50,16 @@ def count_by_known_version(usage: DataFrame, out: str = "project_count") -> Data
 
 
 def count_by_filled_version(usage: DataFrame, out: str = "project_count") -> DataFrame:
-    """Distinct projects per (name, version) with NULL versions bucketed as ``(unknown)``."""
+    """Distinct projects per (name, version) with NULL versions bucketed as ``(unknown)``.
+
+    The triples are distinct already, so only the bucket, where NULL and the
+    literal version meet, can hold a project twice. All other versions are
+    counted before the shuffle.
+    """
     filled = usage.select(NAME, fill_unknown_version(VERSION).alias(VERSION), PROJECT)
-    return filled.distinct().groupBy(NAME, VERSION).agg(F.count(PROJECT).alias(out))
+    in_bucket = F.col(VERSION) == UNKNOWN_VERSION
+    return filled.groupBy(NAME, VERSION).agg(
+        (F.count(F.when(~in_bucket, F.col(PROJECT))) + F.count_distinct(F.when(in_bucket, F.col(PROJECT)))).alias(out))
 
 
 def attach_total(counts: DataFrame, total: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depadopt.functions.columns import utc_today
-from depadopt.operators.counting import distinct_usage
+from depadopt.operators.counting import count_by_name, count_projects, distinct_usage
 from depadopt.operators.edges import flatten_edges
 from depadopt.plans.history_reports import current_wide_metrics
 from depadopt.plans.ingest import ingest_drops
@@ -61,14 +61,25 @@ def refresh_metrics(docs: DataFrame, drops: DataFrame, target: str, run_date) ->
     def read_usage() -> DataFrame:
         return spark.read.schema(EDGES).parquet(f"{run}/usage").select("dependency_name", "dependency_version", "project_id")
 
+    def counted_once(count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``count`` of the usage, stored by the first model that needs it and read by the other."""
+        counts, path = count(read_usage()), f"{run}/{count.__name__}"
+        if not is_finished(spark, path):
+            counts.write.mode("overwrite").parquet(path)
+        return spark.read.schema(counts.schema).parquet(path)
+
+    def model(from_usage: Callable[..., DataFrame]) -> DataFrame:
+        return from_usage(read_usage(), run_date, materialize=True,
+                          names=counted_once(count_by_name), total=counted_once(count_projects))
+
     def store_long() -> None:
         finish_replacements(spark, LONG, long_history, "run_date", f"{run}/long")
-        replace_rows(long_from_usage(read_usage(), run_date, materialize=True).select(*LONG_COLUMNS).orderBy(*long_order()),
+        replace_rows(model(long_from_usage).select(*LONG_COLUMNS).orderBy(*long_order()),
                      long_history, "run_date", f"{run}/long")
 
     def store_wide() -> None:
         finish_replacements(spark, WIDE, wide_history, "run_date", f"{run}/wide")
-        replace_rows(wide_from_usage(read_usage(), run_date, materialize=True).select(*WIDE_COLUMNS).orderBy(*wide_order()),
+        replace_rows(model(wide_from_usage).select(*WIDE_COLUMNS).orderBy(*wide_order()),
                      wide_history, "run_date", f"{run}/wide")
 
     def publish_current() -> None:

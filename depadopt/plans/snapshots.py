@@ -65,9 +65,15 @@ def usage_of(docs: DataFrame, materialize: bool = False) -> DataFrame:
     return usage.checkpoint(eager=True)
 
 
-def long_from_usage(usage: DataFrame, run_date=None, materialize: bool = False) -> DataFrame:
-    total = count_projects(usage)
-    names = count_by_name(usage).select(
+def long_from_usage(usage: DataFrame, run_date=None, materialize: bool = False,
+                    names: DataFrame | None = None, total: DataFrame | None = None) -> DataFrame:
+    """Long snapshot of distinct usage triples.
+
+    ``names`` and ``total`` are the stored results of ``count_by_name`` and
+    ``count_projects``, when a caller has them from another model of the usage.
+    """
+    total = count_projects(usage) if total is None else total
+    names = (count_by_name(usage) if names is None else names).select(
         F.lit("name").alias("metric_level"), F.col(NAME).alias("dependency_id"), "project_count")
     versions = count_by_known_version(usage).select(
         F.lit("version").alias("metric_level"),
@@ -91,11 +97,14 @@ def adoption_long(docs: DataFrame, run_date=None) -> DataFrame:
     return long_from_usage(usage_of(docs), run_date)
 
 
-def wide_from_usage(usage: DataFrame, run_date=None, materialize: bool = False) -> DataFrame:
-    total = count_projects(usage)
+def wide_from_usage(usage: DataFrame, run_date=None, materialize: bool = False,
+                    names: DataFrame | None = None, total: DataFrame | None = None) -> DataFrame:
+    """Wide snapshot of distinct usage triples; ``names`` and ``total`` as in ``long_from_usage``."""
+    total = count_projects(usage) if total is None else total
+    counted = count_by_name(usage) if names is None else names
     names = percent_rank_by_count(
-        count_by_name(usage, "project_count_name"), "project_count_name", "percentile_rank_name",
-        materialize=materialize)
+        counted.withColumnRenamed("project_count", "project_count_name"), "project_count_name", "percentile_rank_name",
+        materialize=materialize and names is None)
     versions = percent_rank_by_count(
         count_by_filled_version(usage, "project_count_version"),
         "project_count_version", "percentile_rank_version", materialize=materialize)

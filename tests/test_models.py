@@ -1,9 +1,11 @@
 """Golden tests of the two adoption models on small hand-made corpora."""
 
 import datetime as dt
+import re
 
 import pytest
 
+from depadopt.operators.counting import count_by_filled_version
 from depadopt.plans.snapshots import adoption_long, adoption_wide, name_adoption_ranking, total_projects
 from tests.helpers import docs_frame, edges_docs, rows
 
@@ -93,3 +95,13 @@ def test_name_ranking_matches_long_names(spark):
 
 def rows_of(want):
     return sorted((tuple(round(v, 9) if isinstance(v, float) else v for v in w) for w in want), key=repr)
+
+
+def test_versions_are_counted_before_the_shuffle_and_the_unknown_bucket_holds_a_project_once(spark):
+    usage = spark.createDataFrame([
+        ("a", None, "p1"), ("a", "(unknown)", "p1"), ("a", "(unknown)", "p2"), ("a", None, None), ("a", "1", "p1"), ("a", "1", None),
+        ("a", "1", "p2"), ("b", "2", None), ("b", None, None), ("c", "", "")], "dependency_name string, dependency_version string, project_id string")
+    counts = count_by_filled_version(usage)
+    assert rows(counts) == [("a", "(unknown)", 2), ("a", "1", 2), ("b", "(unknown)", 0), ("b", "2", 0), ("c", "", 1)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^\n]*, project_id#\d+, ", plan), "every triple is shuffled"

@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from depadopt.plans import nightly
+from depadopt.plans import nightly, snapshots
 from depadopt.plans.history_reports import current_wide_metrics
 from depadopt.plans.snapshots import adoption_long, adoption_wide
 from depadopt.schemas import DROPS, LONG, WIDE
@@ -70,6 +70,16 @@ def test_a_run_stopped_after_any_step_gives_the_tables_of_a_clean_one(spark, tmp
     assert _tables(spark, stopped) == want
 
 
+def test_both_models_read_one_count_of_names_and_projects(spark, tmp_path, monkeypatch):
+    docs, drops = docs_frame(spark, CORE), _drops(spark).where("drop_id = 2")
+    want = rows(adoption_long(docs, DATE)), rows(adoption_wide(docs, DATE))
+    for count in ("count_by_name", "count_projects"):
+        monkeypatch.delattr(snapshots, count)  # a model that counted the usage again would fail
+    nightly.refresh_metrics(docs, drops, str(tmp_path), DATE)
+    assert (rows(read_long_history(spark, f"{tmp_path}/adoption_long_history"), LONG.names),
+            rows(read_wide_history(spark, f"{tmp_path}/adoption_wide_history"), WIDE.names)) == want
+
+
 def test_a_corpus_without_packages_leaves_the_histories_alone(spark, tmp_path):
     long, _ = _old_runs(spark, str(tmp_path))
     with pytest.raises(ValueError):
