@@ -13,6 +13,7 @@ as the snapshots, partitioned by run date.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,6 +28,9 @@ from depadopt.sources.documents import read_sbom_documents
 from depadopt.sources.history import read_long_history, read_wide_history, write_partitions
 from depadopt.storage import existing_partitions, stored, table_path, work_dir
 
+#: Rows that a task sorts by month end and writes, on average, in about 150 MB of memory.
+ROWS_PER_TASK = 750_000
+
 
 def count_spans(first_use: DataFrame, keys: Sequence[str], last: dt.date | None, out: str) -> DataFrame:
     """(keys, ``out``, _from, _to): distinct projects per key, one row per span of month ends with the same count.
@@ -49,6 +53,16 @@ def each_month_end(spans: DataFrame) -> DataFrame:
     return spans.withColumn("run_date", F.explode(starts)).withColumn("run_date", F.last_day("run_date")).drop("_from", "_to")
 
 
+def deal_out(spans: DataFrame, *keys: str) -> DataFrame:
+    """Stored ``spans`` dealt evenly to as many tasks as the rows that ``each_month_end`` makes of them need.
+
+    Spark sizes tasks by the spans, which are far smaller than their rows.
+    """
+    rows = spans.agg(F.sum(F.round(F.months_between("_to", "_from")) + 1)).first()[0] or 0
+    tasks = max(spans.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    return spans.repartition(tasks, *keys, "_from")
+
+
 def _first_months(docs: DataFrame, version: F.Column) -> tuple[DataFrame, dt.date | None]:
     """The first month end of every (name, ``version``, project), written once, and the last month end of all documents."""
     edges = flatten_edges(docs.where(F.col("loaded_at").isNotNull()), "loaded_at")
@@ -73,8 +87,9 @@ def backfill_long(docs: DataFrame) -> DataFrame:
         F.lit("name").alias("metric_level"), F.col(NAME).alias("dependency_id"), "project_count", "_from", "_to")
     versions = count_spans(first.where(F.col(VERSION).isNotNull()), [NAME, VERSION], last, "project_count").select(
         F.lit("version").alias("metric_level"), versioned_id(NAME, VERSION).alias("dependency_id"), "project_count", "_from", "_to")
-    counts = each_month_end(names.unionByName(versions).checkpoint())
-    ranked = percent_rank_by_count(counts, "project_count", "percentile_rank", ["run_date", "metric_level"], few_groups=False)
+    spans = names.unionByName(versions).checkpoint()
+    ranked = percent_rank_by_count(each_month_end(spans), "project_count", "percentile_rank", ["run_date", "metric_level"],
+                                   few_groups=False, rows=each_month_end(deal_out(spans, "dependency_id")))
     return ranked.join(F.broadcast(_total_counts(first, last)), "run_date").select(
         "metric_level", "dependency_id", "project_count", "total_project_count",
         safe_share("project_count", "total_project_count").alias("relative_distribution"),

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from depadopt.plans import backfill
 from depadopt.plans.backfill import backfill_long, write_missing_months
 from depadopt.plans.history_reports import compact_stored_history, current_wide_metrics, merge_history_into_current
 from depadopt.plans.snapshots import adoption_long, adoption_wide, store_long_snapshot
@@ -67,6 +68,14 @@ def test_backfill_equals_monthly_recompute_and_restarts(spark, tmp_path):
     assert read_long_history(spark, target).count() == filled.count()
 
 
+def test_tasks_that_write_a_backfill_grow_with_its_rows_not_its_spans(spark, monkeypatch):
+    monkeypatch.setattr(backfill, "ROWS_PER_TASK", 10)
+    spans = spark.sql("SELECT string(id) AS dependency_id, DATE'2000-01-31' AS _from, DATE'2024-12-31' AS _to FROM range(2)")
+    dealt = backfill.deal_out(spans, "dependency_id")
+    assert dealt.rdd.getNumPartitions() == 60 and rows(dealt) == rows(spans)
+    assert rows(backfill.deal_out(spans.where("false"), "dependency_id")) == []
+
+
 def _two_runs(spark):
     return (adoption_wide(docs_frame(spark, CORE), dt.date(2024, 1, 1)),
             adoption_wide(edges_docs(spark, [("p1", "a", "1")]), dt.date(2024, 1, 2)))
